@@ -14,15 +14,14 @@ boundaries, and horizontal edges never divide by zero.
 
 from __future__ import annotations
 
-import struct as _struct
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dockline.functions.wkb import decode_wkb
 from dockline.schemas import MULTIPOLYGON
 
+__all__ = ["bbox", "centroid", "contains", "decode_wkb", "from_geojson", "lat", "lon", "to_geojson", "within"]
+
 
 def lon(point: Column) -> Column:
     """Longitude (x) of a point; null for a null point."""
@@ -210,55 +209,3 @@ def centroid(geom: Column) -> Column:
         geom.isNotNull() & (tot["a2"] != 0),
         F.struct((ox + tot["cx6"] / area3).alias("lon"), (oy + tot["cy6"] / area3).alias("lat")),
     )
-
-
-def _decode_multipolygon(buf: bytes | None):
-    """Decode one WKB (multi)polygon into parts -> rings -> vertex dicts."""
-    if buf is None:
-        return None
-    view = memoryview(buf)
-    pos = 0
-
-    def header():
-        nonlocal pos
-        order = "<" if view[pos] == 1 else ">"
-        (kind,) = _struct.unpack_from(order + "I", view, pos + 1)
-        pos += 5
-        return order, kind & 0xFFFF
-
-    def count(order):
-        nonlocal pos
-        (n,) = _struct.unpack_from(order + "I", view, pos)
-        pos += 4
-        return n
-
-    def polygon(order):
-        nonlocal pos
-        rings = []
-        for _ in range(count(order)):
-            n = count(order)
-            xy = np.frombuffer(view, dtype=np.dtype("f8").newbyteorder(order), count=2 * n, offset=pos)
-            pos += 16 * n
-            rings.append([{"lon": float(xy[2 * i]), "lat": float(xy[2 * i + 1])} for i in range(n)])
-        return rings
-
-    order, kind = header()
-    if kind == 3:
-        return [polygon(order)]
-    if kind == 6:
-        parts = []
-        for _ in range(count(order)):
-            part_order, _kind = header()
-            parts.append(polygon(part_order))
-        return parts
-    return None
-
-
-@F.pandas_udf(MULTIPOLYGON)
-def decode_wkb(wkb: pd.Series) -> pd.Series:
-    """WKB polygon or multipolygon (either byte order, per geometry) to a multipolygon.
-
-    Parts, rings and vertices keep their stored order; lon is x and lat is y,
-    bit for bit. Null binary gives null.
-    """
-    return wkb.map(lambda b: _decode_multipolygon(None if b is None else bytes(b)))

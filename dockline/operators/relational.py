@@ -43,15 +43,12 @@ def first_seen_after(df: DataFrame, key: str, ts_col: str, cutoff: str | datetim
 def newer_than(source: DataFrame, target: DataFrame, src_ts: str = "ingest_time", tgt_ts: str = "update_time") -> DataFrame:
     """Source rows strictly newer than the target's global high-water mark.
 
-    The mark is one scalar (a global ``max``), joined as a one-row broadcast
-    side. An empty target has a null mark and then every row is new.
+    The mark is one scalar (a global ``max``), computed first and applied as a
+    literal so the filter reaches the source scan. An empty target has a null
+    mark and then every row is new.
     """
-    mark = target.agg(F.max(tgt_ts).alias("_mark"))
-    return (
-        source.crossJoin(F.broadcast(mark))
-        .where(F.col("_mark").isNull() | (F.col(src_ts) > F.col("_mark")))
-        .drop("_mark")
-    )
+    mark = target.agg(F.max(tgt_ts).alias("_mark")).first()["_mark"]
+    return source if mark is None else source.where(F.col(src_ts) > F.lit(mark))
 
 
 def restrict(raw: DataFrame, codes: DataFrame, raw_key: str = "stationcode", code_key: str = "station_code") -> DataFrame:

@@ -11,24 +11,46 @@ instant of the daily build and the load instant of the hourly load.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline import streaming as streams
 from dockline.functions import geo
-from dockline.functions.scalar import location_label, ts_lit
-from dockline.functions.timegrid import trailing_grid
+from dockline.functions.scalar import (
+    base_name,
+    file_stem,
+    instant,
+    km2,
+    location_label,
+    safe_ratio,
+    snapshot_name,
+    ts_lit,
+)
+from dockline.functions.timegrid import day_grid, floor_to, trailing_grid, window_grid
 from dockline.operators import relational as rel
 from dockline.operators.asof import asof_resample
+from dockline.operators.merge import upsert
 from dockline.operators.spatial import spatial_join
+from dockline.plans import analytics as an
+from dockline.plans import daily, ingest, maplayer
 from dockline.plans import models as m
-from dockline.session import ensure_utc
-from dockline.sources.parquet import read_table
+from dockline.plans import quality as qa
+from dockline.plans import registry as reg
+from dockline.schemas import RAW_COLUMNS, RAW_SCHEMA, STATUS_SCHEMA
+from dockline.session import ensure_utc, run_folder
+from dockline.sources import landing, tables
+from dockline.sources.parquet import read_table, scan, table_path
 
 # The as-of instant of the daily build; its hourly grid runs from
 # 2026-10-24 20:00 to 2026-10-25 20:00 UTC.
 AS_OF = "2026-10-25 20:30:00"
 # The instant of the hourly load.
 NOW = "2026-10-25 21:00:00"
+# The slot of the availability heatmap, and the day of the volatility question.
+HEATMAP_AT = "2026-10-25 12:00:00"
+VOLATILE_DAY = "2026-10-24"
 
 
 class Inputs:
@@ -294,3 +316,357 @@ def location_label_query(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("coordonnees_geo.lat").alias("lat"),
         location_label(F.col("coordonnees_geo")).alias("location"),
     )
+
+
+# ---------------------------------------------------------------- marts and functions
+
+
+def district_station_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station density mart, stored (replacing any earlier content) and read back in id order."""
+    b = Build(spark, data_dir)
+    stored = tables.materialize(b.density, f"{run_folder(spark, 'district_station_density')}/mart")
+    return stored.orderBy("arrondissement_id")
+
+
+def area_km2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's area converted from m² to km²."""
+    return Inputs(spark, data_dir).districts.select("c_ar", km2(F.col("surface")).alias("surface_km2"))
+
+
+def safe_ratio_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station density of every district, zero-station and zero-area districts included."""
+    b = Build(spark, data_dir)
+    counts = b.counts.withColumnRenamed("arrondissement_id", "c_ar")
+    d = b.t.districts.select("c_ar", "surface").join(counts, "c_ar", "left")
+    n = F.coalesce(F.col("station_count"), F.lit(0)).cast("long")
+    return d.select("c_ar", n.alias("station_count"), safe_ratio(n, km2(F.col("surface"))).alias("station_density"))
+
+
+def backfill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every district's ISO region code, with the constant where it is missing."""
+    return ingest.backfill(Inputs(spark, data_dir).districts, "iso_code", ingest.ISO_CODE).select("c_ar", "iso_code")
+
+
+def snapshot_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot file name and stem, in Paris wall time, of every load instant of the raw table."""
+    raw = Inputs(spark, data_dir).station_snapshots
+    t = raw.select("ingest_time").distinct()
+    name = snapshot_name(F.col("ingest_time"))
+    return t.select("ingest_time", name.alias("file_name"), file_stem(name).alias("stem"))
+
+
+# ---------------------------------------------------------------- dashboards
+
+
+def station_fluctuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deviation, minimum and maximum of available bikes per station over the daily grid."""
+    return an.fluctuation(Build(spark, data_dir).hourly(with_geom=False))
+
+
+def station_volatility_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day volatility of available bikes per station on an hourly grid."""
+    b = Build(spark, data_dir)
+    end = floor_to(instant(b.as_of))
+    grid = window_grid(end - timedelta(days=7), end)
+    return an.volatility(b.status, b.pairs, grid)
+
+
+def bike_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes at each station location at noon of the as-of day."""
+    return an.heatmap(Build(spark, data_dir).hourly(with_geom=False), HEATMAP_AT)
+
+
+def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability over the daily grid for the station with the smallest code."""
+    return an.station_trend(Build(spark, data_dir).hourly(with_geom=False))
+
+
+def district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total available bikes per district per hour."""
+    return an.district_trend(Build(spark, data_dir).hourly(with_geom=False))
+
+
+def district_bike_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available bikes and bikes per km² per district per hour."""
+    return an.bike_density(Build(spark, data_dir).hourly(with_geom=False))
+
+
+def top_volatile_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station with the most volatile bike availability on the day before the as-of day."""
+    b = Build(spark, data_dir)
+    return an.top_volatile(b.status, b.pairs, day_grid(VOLATILE_DAY))
+
+
+def top_bike_density_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district with the highest mean parked-bike density over the past day."""
+    b = Build(spark, data_dir)
+    end = floor_to(instant(b.as_of))
+    return an.top_bike_density(b.hourly(with_geom=False), end - timedelta(hours=24), end)
+
+
+def top_station_density_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district with the highest station density."""
+    return an.top_station_density(Build(spark, data_dir).density)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station, file, load) combinations occurring more than once in the raw table."""
+    raw = Inputs(spark, data_dir).station_snapshots
+    return qa.duplicates(raw, ["stationcode", "file_name", "ingest_time"])
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows missing a point, a bike count or a feed time."""
+    raw = Inputs(spark, data_dir).station_snapshots
+    return qa.nulls(raw, ["coordonnees_geo", "numbikesavailable", "duedate"])
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five declared checks over full builds; one row per check with its failure count."""
+    b = Build(spark, data_dir)
+    return qa.run_checks(b.codes, b.status, b.info, b.districts)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest load instant of the raw table and its age at the as-of instant."""
+    return qa.freshness(Inputs(spark, data_dir).station_snapshots, AS_OF)
+
+
+def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files flagged empty, unreadable or missing feed columns, from the landing listing."""
+    return qa.audit_files(Inputs(spark, data_dir).landing_files)
+
+
+def dedup_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw snapshots without reloads of a file and without exact repeated rows."""
+    raw = Inputs(spark, data_dir).station_snapshots
+    first = raw.groupBy("file_name").agg(F.min("ingest_time").alias("_first"))
+    kept = raw.join(first, "file_name", "inner").where(F.col("ingest_time") == F.col("_first"))
+    return kept.select(*RAW_COLUMNS).distinct()
+
+
+# ---------------------------------------------------------------- registry
+
+
+def registry_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the registry: the stored one is kept as it is, none is created over it."""
+    path = f"{run_folder(spark, 'registry_create')}/file_registry"
+    tables.write_version(Inputs(spark, data_dir).file_registry, path, 1)
+    return reg.open_registry(spark, path)
+
+
+def registry_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after registering every landed name it does not know yet."""
+    t = Inputs(spark, data_dir)
+    names = t.landing_files.select(base_name(F.col("path")).alias("file_name"))
+    return reg.register(t.file_registry, names, NOW)
+
+
+def registry_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names waiting to be loaded."""
+    return reg.pending(Inputs(spark, data_dir).file_registry)
+
+
+def registry_mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after marking the files of the pending batch PROCESSED."""
+    t = Inputs(spark, data_dir)
+    return reg.mark_processed(t.file_registry, t.pending_snapshots.select("file_name"), NOW)
+
+
+def registry_mark_failed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after marking unreadable and incomplete landed files FAILED."""
+    t = Inputs(spark, data_dir)
+    return reg.mark_failed(t.file_registry, qa.load_errors(t.landing_files), NOW)
+
+
+def registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after marking every file already in the raw table PROCESSED."""
+    t = Inputs(spark, data_dir)
+    return reg.reconcile(t.file_registry, t.station_snapshots, NOW)
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw snapshot files as a typed table, read in place."""
+    return scan(spark, table_path(data_dir, "station_snapshots"), RAW_SCHEMA)
+
+
+def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district dimension stored as a table (replacing earlier content) and read back."""
+    path = f"{run_folder(spark, 'materialize_table')}/district_info"
+    dim = Build(spark, data_dir).districts
+    return tables.materialize(dim, path)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw tables as named relations and count each through SQL."""
+    t = Inputs(spark, data_dir)
+    names = tables.register_views(
+        {"raw_snapshots": t.station_snapshots, "raw_districts": t.districts, "file_registry": t.file_registry}
+    )
+    counts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}") for n in names]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows stamped with their file name and the load instant."""
+    return ingest.add_lineage(Inputs(spark, data_dir).pending_snapshots, NOW)
+
+
+def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after appending the landed batch with lineage (no deduplication).
+
+    The batch is stored as its own folder; the raw table is read as the stored
+    raw file together with that folder.
+    """
+    t = Inputs(spark, data_dir)
+    raw_path = f"{run_folder(spark, 'append_snapshots')}/raw_snapshots"
+    ingest.write_batch(ingest.add_lineage(t.pending_snapshots, NOW), raw_path, "appended")
+    return scan(spark, [table_path(data_dir, "station_snapshots"), f"{raw_path}/batch=appended"], RAW_SCHEMA)
+
+
+def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed rows as one snapshot per file name; returns the manifest."""
+    landing_dir = f"{run_folder(spark, 'land_snapshots')}/landing"
+    return landing.land(Inputs(spark, data_dir).pending_snapshots, landing_dir)
+
+
+def write_day_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the full status build partitioned by day; rows per stored day, read back."""
+    path = f"{run_folder(spark, 'write_day_partitioned')}/station_status"
+    tables.write_by_day(Build(spark, data_dir).status, path, "update_time")
+    return tables.read_by_day(spark, path, STATUS_SCHEMA, keep_day=True).groupBy("day").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+
+
+def station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full build of the status history, stored partitioned by day and read back."""
+    path = f"{run_folder(spark, 'station_status')}/station_status"
+    tables.write_by_day(Build(spark, data_dir).status, path, "update_time")
+    return tables.read_by_day(spark, path, STATUS_SCHEMA)
+
+
+# ---------------------------------------------------------------- incremental builds
+
+
+def station_codes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admitted-codes table after an incremental run, written as a new version."""
+    root = run_folder(spark, "station_codes_incremental")
+    return daily.update_codes(spark, Build(spark, data_dir), f"{root}/known_stations", seed=True)
+
+
+def station_status_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status table after appending rows newer than its high-water mark, merged by day."""
+    root = run_folder(spark, "station_status_incremental")
+    b = Build(spark, data_dir)
+    codes = daily.update_codes(spark, b, f"{root}/known_stations", seed=True)
+    return daily.update_status(spark, b, codes, f"{root}/station_status", root, seed=True)
+
+
+def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status history after merging every admitted raw row on (station, update time)."""
+    b = Build(spark, data_dir)
+    return upsert(b.t.status_history, b.status, ["station_code", "update_time"])
+
+
+def station_status_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table after merging the last 25 slots, rewriting only touched days."""
+    root = run_folder(spark, "station_status_hourly_upsert")
+    b = Build(spark, data_dir)
+    return daily.update_hourly(spark, b, b.pairs, f"{root}/station_status_hourly", root, seed=True)
+
+
+def daily_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily build of every table, then the five declared checks."""
+    return daily.daily_build(spark, Build(spark, data_dir), run_folder(spark, "daily_transform"))
+
+
+# ---------------------------------------------------------------- loads
+
+
+def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly load at the load instant: the rows it appended to the raw table."""
+    t = Inputs(spark, data_dir)
+    root = run_folder(spark, "hourly_ingest")
+    registry_path = f"{root}/file_registry"
+    tables.write_version(t.file_registry, registry_path, 1)
+    result = ingest.hourly_load(
+        spark, registry_path, t.landing_files, t.pending_snapshots, t.station_snapshots, f"{root}/raw_snapshots", NOW
+    )
+    return result.rows
+
+
+def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First run on an empty system; the district table as loaded."""
+    t = Inputs(spark, data_dir)
+    return ingest.bootstrap(
+        spark, run_folder(spark, "bootstrap_tables"), t.districts, t.landing_files, t.pending_snapshots, NOW
+    )
+
+
+# ---------------------------------------------------------------- geometry and map layer
+
+
+def decode_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District boundaries decoded from their binary (WKB) form."""
+    return Inputs(spark, data_dir).districts.select("c_ar", geo.decode_wkb(F.col("geom_wkb")).alias("geom"))
+
+
+def geometry_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district boundary as GeoJSON geometry text."""
+    return Inputs(spark, data_dir).districts.select("c_ar", geo.to_geojson(F.col("geom")).alias("geojson"))
+
+
+def geometry_from_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's GeoJSON text parsed back into nested polygons."""
+    return Inputs(spark, data_dir).districts.select("c_ar", geo.from_geojson(F.col("geo_shape")).alias("geom"))
+
+
+def district_centroid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label point and text of each district of the density mart."""
+    return maplayer.centroid_labels(Build(spark, data_dir).density)
+
+
+def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One GeoJSON Feature per density-mart row, also written as GeoJSON lines."""
+    density = Build(spark, data_dir).density
+    props = ["arrondissement_id", "arrondissement_name", "station_count", "surface_km2", "station_density"]
+    feats = maplayer.to_features(density, "geom", props, "arrondissement_id")
+    path = f"{run_folder(spark, 'geojson_features')}/features"
+    maplayer.write_feature_lines(feats, path)
+    return feats
+
+
+def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six equal-width colour classes of station density."""
+    density = Build(spark, data_dir).density
+    return maplayer.classify(density, "station_density").select("arrondissement_id", "station_density", "density_class")
+
+
+def map_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map-ready density layer; features are also written as lines and as one collection."""
+    layer = maplayer.map_layer(Build(spark, data_dir).density)
+    root = run_folder(spark, "map_layer_export")
+    maplayer.write_feature_lines(layer, f"{root}/features")
+    maplayer.feature_collection(layer).write.mode("overwrite").text(f"{root}/collection")
+    return layer
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability history of admitted stations maintained from the raw table read as a stream."""
+    root = run_folder(spark, "stream_station_status")
+    job = streams.StatusStream(spark, table_path(data_dir, "station_snapshots"), root)
+    job.run()
+    return job.result()
