@@ -307,3 +307,351 @@ LEFT JOIN inside w ON w.lon IS NOT DISTINCT FROM p.lon AND w.lat IS NOT DISTINCT
 LOCATION_LABEL = """SELECT DISTINCT coordonnees_geo.lon AS lon, coordonnees_geo.lat AS lat,
        CAST(coordonnees_geo.lat AS VARCHAR) || ',' || CAST(coordonnees_geo.lon AS VARCHAR) AS location
 FROM station_snapshots"""
+
+# ---------------------------------------------------------------- marts and functions
+
+AREA_KM2 = "SELECT c_ar, surface / 1000000.0 AS surface_km2 FROM districts"
+
+SAFE_RATIO = (
+    _with(*_PAIR_CTES)
+    + """, counts AS (
+  SELECT arrondissement_id, count(DISTINCT station_code) AS station_count FROM pairs GROUP BY arrondissement_id
+)
+SELECT d.c_ar, coalesce(c.station_count, 0) AS station_count,
+       round(coalesce(c.station_count, 0) / nullif(d.surface / 1000000.0, 0), 2) AS station_density
+FROM districts d LEFT JOIN counts c ON c.arrondissement_id = d.c_ar"""
+)
+
+BACKFILL_CONSTANT = "SELECT c_ar, coalesce(iso_code, 'FR-75') AS iso_code FROM districts"
+
+SNAPSHOT_FILE_NAME = """SELECT ingest_time,
+       'snapshot_' || strftime(timezone('Europe/Paris', ingest_time), '%Y%m%d%H%M%S') || '.parquet' AS file_name,
+       'snapshot_' || strftime(timezone('Europe/Paris', ingest_time), '%Y%m%d%H%M%S') AS stem
+FROM (SELECT DISTINCT ingest_time FROM station_snapshots)"""
+
+# ---------------------------------------------------------------- dashboards
+
+_HOURLY_VALUES = _with(*_HOURLY_CTES)
+
+STATION_FLUCTUATION = (
+    _HOURLY_VALUES
+    + """SELECT station_code, stddev_samp(numbikesavailable) AS bikes_stddev, min(numbikesavailable) AS bikes_min,
+       max(numbikesavailable) AS bikes_max
+FROM hourly GROUP BY station_code"""
+)
+
+
+def _slot_stats(start: str, end: str, select: str) -> str:
+    return (
+        _with(
+            *_PAIR_CTES,
+            _STATUS,
+            _STATUS_ONE,
+            _grid(start, end),
+            """grid AS (
+  SELECT p.station_code, s.normalized_time FROM (SELECT DISTINCT station_code FROM pairs) p CROSS JOIN slots s
+), filled AS (
+  SELECT g.station_code, g.normalized_time, st.numbikesavailable
+  FROM grid g ASOF LEFT JOIN status_one st ON g.station_code = st.station_code AND g.normalized_time >= st.update_time
+)""",
+        )
+        + select
+    )
+
+
+STATION_VOLATILITY_7D = _slot_stats(
+    "TIMESTAMPTZ '2026-10-18 21:00:00+00'",
+    GRID_END,
+    """SELECT station_code, stddev_samp(numbikesavailable) AS volatility_7d, count(numbikesavailable) AS slots_with_data
+FROM filled GROUP BY station_code""",
+)
+
+TOP_VOLATILE_STATIONS = _slot_stats(
+    "TIMESTAMPTZ '2026-10-24 00:00:00+00'",
+    "TIMESTAMPTZ '2026-10-24 23:00:00+00'",
+    """SELECT station_code, volatility FROM (
+  SELECT station_code, stddev_samp(numbikesavailable) AS volatility FROM filled GROUP BY station_code)
+WHERE volatility IS NOT NULL ORDER BY volatility DESC, station_code LIMIT 1""",
+)
+
+BIKE_HEATMAP = (
+    _HOURLY_VALUES
+    + "SELECT station_code, location, numbikesavailable FROM hourly "
+    "WHERE normalized_time = TIMESTAMPTZ '2026-10-25 12:00:00+00'"
+)
+
+STATION_TREND = (
+    _HOURLY_VALUES
+    + """SELECT normalized_time, numbikesavailable, numdocksavailable FROM hourly
+WHERE station_code = (SELECT min(station_code) FROM pairs) ORDER BY normalized_time"""
+)
+
+DISTRICT_TREND = (
+    _HOURLY_VALUES
+    + """SELECT arrondissement_name, normalized_time, sum(numbikesavailable) AS total_bikes
+FROM hourly GROUP BY arrondissement_name, normalized_time"""
+)
+
+DISTRICT_BIKE_DENSITY = (
+    _HOURLY_VALUES
+    + """SELECT arrondissement_name, surface_km2, normalized_time, total_bikes,
+       round(total_bikes / nullif(surface_km2, 0), 2) AS bike_density
+FROM (SELECT arrondissement_name, surface_km2, normalized_time, sum(numbikesavailable) AS total_bikes
+      FROM hourly GROUP BY arrondissement_name, surface_km2, normalized_time)"""
+)
+
+TOP_BIKE_DENSITY_DISTRICTS = (
+    _HOURLY_VALUES
+    + f"""SELECT arrondissement_name, mean_bike_density FROM (
+  SELECT arrondissement_name, avg(bikes / nullif(surface_km2, 0)) AS mean_bike_density FROM (
+    SELECT arrondissement_name, normalized_time, sum(numbikesavailable) AS bikes, max(surface_km2) AS surface_km2
+    FROM hourly WHERE normalized_time > {GRID_START} AND normalized_time <= {GRID_END}
+    GROUP BY arrondissement_name, normalized_time)
+  GROUP BY arrondissement_name)
+WHERE mean_bike_density IS NOT NULL ORDER BY mean_bike_density DESC, arrondissement_name LIMIT 1"""
+)
+
+TOP_STATION_DENSITY_DISTRICTS = (
+    _with(*_PAIR_CTES, _DENSITY)
+    + """SELECT arrondissement_id, arrondissement_name, station_density FROM density
+WHERE station_density IS NOT NULL ORDER BY station_density DESC, arrondissement_id LIMIT 1"""
+)
+
+# ---------------------------------------------------------------- quality
+
+CHECK_UNIQUE = """SELECT stationcode, file_name, ingest_time, count(*) AS occurrences FROM station_snapshots
+WHERE stationcode IS NOT NULL AND file_name IS NOT NULL AND ingest_time IS NOT NULL
+GROUP BY stationcode, file_name, ingest_time HAVING count(*) > 1"""
+
+CHECK_NOT_NULL = f"""SELECT {RAW} FROM station_snapshots
+WHERE coordonnees_geo IS NULL OR numbikesavailable IS NULL OR duedate IS NULL"""
+
+
+def _checks(codes: str, status: str, info: str, dims: str) -> str:
+    return f"""SELECT 'unique_station_code' AS check_name,
+       (SELECT count(*) FROM (SELECT station_code FROM {codes} WHERE station_code IS NOT NULL
+                              GROUP BY station_code HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'not_null_station_code', (SELECT count(*) FROM {codes} WHERE station_code IS NULL)
+UNION ALL SELECT 'not_null_update_time', (SELECT count(*) FROM {status} WHERE update_time IS NULL)
+UNION ALL SELECT 'not_null_info_station_code', (SELECT count(*) FROM {info} WHERE station_code IS NULL)
+UNION ALL SELECT 'not_null_arrondissement_id', (SELECT count(*) FROM {dims} WHERE arrondissement_id IS NULL)"""
+
+
+QUALITY_REPORT = _with(_ADMITTED, _LATEST_INFO, _INFO, _STATUS, _DISTRICT_INFO) + _checks(
+    "admitted", "status", "info", "dinfo"
+)
+
+SOURCE_FRESHNESS = f"""SELECT max(ingest_time) AS newest_ingest_time,
+       CAST(floor((epoch_us({AS_OF}) - epoch_us(max(ingest_time))) / 1000000.0) AS BIGINT) AS age_seconds
+FROM station_snapshots"""
+
+_FEED_LIST = "[" + ", ".join(f"'{c.strip()}'" for c in FEED.split(",")) + "]"
+
+_AUDIT = f"""audit AS (
+  SELECT regexp_extract(path, '[^/]+$') AS file_name, footer_columns, footer_rows,
+         CASE WHEN footer_columns IS NULL THEN NULL
+              ELSE list_filter({_FEED_LIST}, lambda c: NOT list_contains(footer_columns, c)) END AS missing_columns
+  FROM landing_files
+)"""
+
+AUDIT_LANDING_FILES = (
+    _with(_AUDIT)
+    + """SELECT file_name,
+       CASE WHEN footer_columns IS NULL THEN 'unreadable'
+            WHEN len(missing_columns) > 0 THEN 'missing_columns'
+            WHEN footer_rows = 0 THEN 'empty' END AS problem,
+       missing_columns
+FROM audit"""
+)
+
+DEDUP_SNAPSHOTS = f"""SELECT DISTINCT {RAW} FROM station_snapshots s
+WHERE ingest_time = (SELECT min(t.ingest_time) FROM station_snapshots t WHERE t.file_name = s.file_name)"""
+
+# ---------------------------------------------------------------- registry
+
+REGISTRY_COLUMNS = "file_name, process_status, ingestion_timestamp, last_updated, error_message"
+
+REGISTRY_CREATE = f"SELECT {REGISTRY_COLUMNS} FROM file_registry"
+
+_REGISTERED = f"""registered AS (
+  SELECT {REGISTRY_COLUMNS} FROM file_registry
+  UNION ALL
+  SELECT DISTINCT regexp_extract(path, '[^/]+$') AS file_name, 'PENDING', {NOW}, {NOW}, ''
+  FROM landing_files
+  WHERE regexp_extract(path, '[^/]+$') NOT IN (SELECT file_name FROM file_registry WHERE file_name IS NOT NULL)
+)"""
+
+REGISTRY_REGISTER = _with(_REGISTERED) + "SELECT * FROM registered"
+
+REGISTRY_PENDING = "SELECT DISTINCT file_name FROM file_registry WHERE process_status = 'PENDING'"
+
+
+def _mark(hit: str, status: str, error: str = "error_message") -> str:
+    return f"""SELECT file_name,
+       CASE WHEN {hit} THEN '{status}' ELSE process_status END AS process_status,
+       ingestion_timestamp,
+       CASE WHEN {hit} THEN {NOW} ELSE last_updated END AS last_updated,
+       CASE WHEN {hit} THEN {error} ELSE error_message END AS error_message"""
+
+
+REGISTRY_MARK_PROCESSED = (
+    _mark("file_name IN (SELECT file_name FROM pending_snapshots)", "PROCESSED") + "\nFROM file_registry"
+)
+
+_ERRORS = f"""errors AS (
+  SELECT file_name, any_value(CASE WHEN footer_columns IS NULL THEN 'unreadable file'
+                                   ELSE 'missing columns: ' || array_to_string(missing_columns, ', ') END) AS err
+  FROM audit WHERE footer_columns IS NULL OR len(missing_columns) > 0
+  GROUP BY file_name
+)"""
+
+REGISTRY_MARK_FAILED = (
+    _with(_AUDIT, _ERRORS)
+    + _mark("e.file_name IS NOT NULL", "FAILED", "e.err").replace("SELECT file_name", "SELECT r.file_name")
+    + "\nFROM file_registry r LEFT JOIN errors e ON e.file_name = r.file_name"
+)
+
+REGISTRY_RECONCILE = (
+    _mark(
+        "file_name IN (SELECT DISTINCT regexp_extract(file_name, '[^/]+$') FROM station_snapshots)", "PROCESSED"
+    )
+    + "\nFROM file_registry"
+)
+
+# ---------------------------------------------------------------- sources and sinks
+
+SCAN_PARQUET = f"SELECT {RAW} FROM station_snapshots"
+
+MATERIALIZE_TABLE = DISTRICT_INFO
+
+REGISTER_VIEWS = """SELECT 'raw_snapshots' AS view_name, count(*) AS row_count FROM station_snapshots
+UNION ALL SELECT 'raw_districts', count(*) FROM districts
+UNION ALL SELECT 'file_registry', count(*) FROM file_registry"""
+
+ADD_LINEAGE = f"SELECT {FEED}, coalesce(file_name, 'manual_load.parquet') AS file_name, {NOW} AS ingest_time FROM pending_snapshots"
+
+APPEND_SNAPSHOTS = f"""SELECT {RAW} FROM station_snapshots
+UNION ALL SELECT {FEED}, file_name, {NOW} FROM pending_snapshots"""
+
+LAND_SNAPSHOTS = "SELECT file_name, count(*) AS row_count FROM pending_snapshots GROUP BY file_name"
+
+WRITE_DAY_PARTITIONED = (
+    _with(_ADMITTED, _STATUS) + "SELECT CAST(update_time AS DATE) AS day, count(*) AS row_count FROM status GROUP BY 1"
+)
+
+# ---------------------------------------------------------------- incremental builds
+
+_CODES_INCREMENTAL = """codes AS (
+  SELECT station_code FROM known_stations
+  UNION ALL
+  SELECT station_code FROM admitted a
+  WHERE NOT EXISTS (SELECT 1 FROM known_stations k WHERE k.station_code IS NOT DISTINCT FROM a.station_code)
+)"""
+
+STATION_CODES_INCREMENTAL = _with(_ADMITTED, _CODES_INCREMENTAL) + "SELECT station_code FROM codes"
+
+_STATUS_MERGED = """fresh AS (
+  SELECT DISTINCT s.stationcode AS station_code, s.numbikesavailable, s.numdocksavailable, s.ingest_time AS update_time
+  FROM station_snapshots s JOIN codes c ON c.station_code = s.stationcode
+  WHERE (SELECT max(update_time) FROM status_history) IS NULL
+     OR s.ingest_time > (SELECT max(update_time) FROM status_history)
+), merged AS (
+  SELECT h.station_code, h.numbikesavailable, h.numdocksavailable, h.update_time FROM status_history h
+  WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.station_code = h.station_code AND f.update_time = h.update_time)
+  UNION ALL SELECT * FROM fresh
+)"""
+
+STATION_STATUS_INCREMENTAL = _with(_ADMITTED, _CODES_INCREMENTAL, _STATUS_MERGED) + "SELECT * FROM merged"
+
+MERGE_UPSERT = (
+    _with(
+        _ADMITTED,
+        _STATUS,
+        """fresh AS (SELECT DISTINCT * FROM status)""",
+    )
+    + """SELECT h.station_code, h.numbikesavailable, h.numdocksavailable, h.update_time FROM status_history h
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.station_code = h.station_code AND f.update_time = h.update_time)
+UNION ALL SELECT station_code, numbikesavailable, numdocksavailable, update_time FROM fresh"""
+)
+
+_HOURLY_NO_GEOM = """SELECT station_code, normalized_time, numdocksavailable, numbikesavailable, last_record_time,
+       station_name, arrondissement_name, location, surface_km2"""
+
+STATION_STATUS_HOURLY_UPSERT = (
+    _with(*_HOURLY_CTES)
+    + f"""{_HOURLY_NO_GEOM} FROM hourly_history h
+WHERE NOT EXISTS (SELECT 1 FROM hourly n WHERE n.station_code = h.station_code AND n.normalized_time = h.normalized_time)
+UNION ALL {_HOURLY_NO_GEOM} FROM hourly"""
+)
+
+DAILY_TRANSFORM = _with(
+    _ADMITTED, _CODES_INCREMENTAL, _STATUS_MERGED, _LATEST_INFO,
+    """info AS (
+  SELECT l.stationcode AS station_code FROM latest_info l JOIN codes c ON c.station_code = l.stationcode
+)""",
+    _DISTRICT_INFO,
+) + _checks("codes", "merged", "info", "dinfo")
+
+# ---------------------------------------------------------------- loads
+
+HOURLY_INGEST = (
+    _with(
+        _AUDIT,
+        _REGISTERED,
+        """bad AS (
+  SELECT DISTINCT file_name FROM audit WHERE footer_columns IS NULL OR len(missing_columns) > 0
+), loadable AS (
+  SELECT r.file_name, min(r.ingestion_timestamp) AS ingest_time FROM registered r
+  WHERE r.file_name IN (SELECT file_name FROM registered WHERE process_status = 'PENDING')
+    AND r.file_name IN (SELECT file_name FROM audit)
+    AND r.file_name NOT IN (SELECT file_name FROM bad)
+    AND r.file_name NOT IN (SELECT DISTINCT file_name FROM station_snapshots)
+  GROUP BY r.file_name
+)""",
+    )
+    + f"SELECT {FEED}, p.file_name, l.ingest_time FROM pending_snapshots p JOIN loadable l USING (file_name)"
+)
+
+BOOTSTRAP_TABLES = """SELECT c_ar, c_arinsee, l_ar, l_aroff, n_sq_ar, surface, perimetre, geom, geom_wkb, geo_shape,
+       coalesce(iso_code, 'FR-75') AS iso_code
+FROM districts"""
+
+STREAM_STATION_STATUS = STATION_STATUS
+
+# ---------------------------------------------------------------- geometry and map layer
+
+# The stored shapes agree with their binary and GeoJSON forms; where the other
+# form is missing, the decoded shape is null.
+DECODE_GEOMETRY = "SELECT c_ar, CASE WHEN geom_wkb IS NULL THEN NULL ELSE geom END AS geom FROM districts"
+
+GEOMETRY_FROM_GEOJSON = "SELECT c_ar, CASE WHEN geo_shape IS NULL THEN NULL ELSE geom END AS geom FROM districts"
+
+_CENTROIDS = """moments AS (
+  SELECT c_ar, pi, ri,
+         sum(x1 * y2 - x2 * y1) AS a2,
+         sum((x1 + x2) * (x1 * y2 - x2 * y1)) AS cx6,
+         sum((y1 + y2) * (x1 * y2 - x2 * y1)) AS cy6
+  FROM edges GROUP BY c_ar, pi, ri
+), signed AS (
+  SELECT c_ar, (CASE WHEN ri = 1 THEN 1 ELSE -1 END) * sign(a2) AS s, a2, cx6, cy6 FROM moments
+), centroids AS (
+  SELECT c_ar, sum(s * cx6) / (3 * sum(s * a2)) AS centroid_lon, sum(s * cy6) / (3 * sum(s * a2)) AS centroid_lat
+  FROM signed GROUP BY c_ar
+)"""
+
+DISTRICT_CENTROID_LABELS = (
+    _with(*_PAIR_CTES, _DENSITY, _CENTROIDS)
+    + """SELECT d.arrondissement_id, c.centroid_lon, c.centroid_lat,
+       d.arrondissement_name || ': ' || coalesce(CAST(d.station_density AS VARCHAR), 'nan') || ' st/km²' AS label
+FROM density d LEFT JOIN centroids c ON c.c_ar = d.arrondissement_id"""
+)
+
+CHOROPLETH_CLASSES = (
+    _with(*_PAIR_CTES, _DENSITY)
+    + """, bounds AS (SELECT min(station_density) AS lo, max(station_density) AS hi FROM density)
+SELECT arrondissement_id, station_density,
+       CAST(CASE WHEN station_density IS NULL THEN NULL
+                 WHEN hi = lo THEN 1
+                 ELSE least(1 + floor(6 * (station_density - lo) / (hi - lo)), 6) END AS INTEGER) AS density_class
+FROM density, bounds"""
+)
