@@ -18,7 +18,6 @@ row groups that are entirely older.
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +32,11 @@ from dockline.sources import tables
 
 STATUS_KEYS = ["station_code", "update_time"]
 HOURLY_KEYS = ["station_code", "normalized_time"]
-_DAY_RE = re.compile(r"/day=(\d{4}-\d{2}-\d{2})/")
 
 
 def high_water_mark(spark: SparkSession, path: str, schema, ts_col: str) -> datetime | None:
     """Greatest ``ts_col`` of a day-partitioned table, read from its newest day only."""
-    files = tables.stored_files(spark, path, schema)
-    days = sorted({m_.group(1) for f in files if (m_ := _DAY_RE.search(f))})
+    days = tables.stored_days(spark, path, schema)
     if not days:
         return None
     newest = tables.read_by_day(spark, path, schema, keep_day=True).where(F.col("day") == F.lit(days[-1]).cast("date"))

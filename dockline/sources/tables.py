@@ -32,6 +32,7 @@ from dockline.operators.merge import upsert
 DAY = "day"
 VERSION = "_version"
 _VERSION_RE = re.compile(r"/_version=(\d+)/")
+_DAY_RE = re.compile(r"/day=(\d{4}-\d{2}-\d{2})/")
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -55,12 +56,12 @@ def with_day(df: DataFrame, ts_col: str) -> DataFrame:
 def write_by_day(df: DataFrame, path: str, ts_col: str) -> None:
     """Store rows partitioned by day of ``ts_col``, replacing only the days present.
 
-    Rows are clustered by day before the write so that each task writes few
-    day folders instead of one file per day per task.
+    Rows are clustered by (day, timestamp) before the write: each task writes
+    few day folders, and one busy day is still spread over many tasks.
     """
     (
         with_day(df, ts_col)
-        .repartition(DAY)
+        .repartition(DAY, ts_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
@@ -70,11 +71,19 @@ def write_by_day(df: DataFrame, path: str, ts_col: str) -> None:
 
 def read_by_day(spark: SparkSession, path: str, schema: T.StructType, keep_day: bool = False) -> DataFrame:
     """Read a day-partitioned table with its declared schema."""
-    full = T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])
-    df = spark.read.schema(full).parquet(path)
+    df = spark.read.schema(_with_day_schema(schema)).parquet(path)
     return df if keep_day else df.drop(DAY)
 
 
+def _with_day_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])
+
+
+def stored_days(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """The day partitions of a stored table, from its file listing."""
+    return sorted({m.group(1) for f in stored_files(spark, path, _with_day_schema(schema)) if (m := _DAY_RE.search(f))})
+
+
 def merge_days(
     spark: SparkSession,
     path: str,
@@ -86,29 +95,39 @@ def merge_days(
 ) -> DataFrame:
     """Upsert ``source`` into a day-partitioned table, rewriting only touched days.
 
-    The key must include ``ts_col``, so a row never moves between days. The
-    touched days are the distinct days of the source (a short list, one value
-    per calendar day, brought to the driver to prune the existing table's scan).
+    The key must include ``ts_col``, so a row never moves between days.
+
+    1. The source is computed once and staged by day; the touched days are
+       then the staged folder names (no scan).
+    2. The stored rows of those days (a partition-pruned scan) are merged with
+       the staged source; conflicting source keys fail the job here, before
+       the table is touched. The merged days are staged again.
+    3. Dynamic partition overwrite swaps the merged days into the table.
+
     Returns the whole table read back.
     """
-    src = with_day(source.select(*schema.fieldNames()), ts_col)
-    days = [r[DAY] for r in src.select(DAY).distinct().collect() if r[DAY] is not None]
-    if stored_files(spark, path, schema):
-        existing = read_by_day(spark, path, schema, keep_day=True)
-        touched = existing.where(F.col(DAY).isin(days)) if days else existing.limit(0)
+    run = f"{staging_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    src_path, merged_path = f"{run}/source", f"{run}/merged"
+    with_day(source.select(*schema.fieldNames()), ts_col).repartition(DAY, ts_col).write.partitionBy(DAY).parquet(src_path)
+    days = stored_days(spark, src_path, schema)
+    staged_src = read_by_day(spark, src_path, schema, keep_day=True)
+    if stored_files(spark, path, _with_day_schema(schema)) and days:
+        touched = read_by_day(spark, path, schema, keep_day=True).where(F.col(DAY).isin(days))
     else:
-        touched = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(DAY, T.DateType())]))
-    merged = upsert(touched, src, keys)
-    staging = f"{staging_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    merged.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
-    staged = spark.read.schema(T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])).parquet(staging)
-    (
-        staged.repartition(DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
+        touched = spark.createDataFrame([], _with_day_schema(schema))
+    merged = upsert(touched, staged_src, keys)
+    merged.repartition(DAY, ts_col).write.partitionBy(DAY).parquet(merged_path)
+    if days:
+        (
+            read_by_day(spark, merged_path, schema, keep_day=True)
+            .repartition(DAY, ts_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(path)
+        )
+    elif not stored_files(spark, path, _with_day_schema(schema)):
+        spark.createDataFrame([], _with_day_schema(schema)).write.mode("overwrite").partitionBy(DAY).parquet(path)
     return read_by_day(spark, path, schema)
 
 
