@@ -655,3 +655,33 @@ SELECT arrondissement_id, station_density,
                  ELSE least(1 + floor(6 * (station_density - lo) / (hi - lo)), 6) END AS INTEGER) AS density_class
 FROM density, bounds"""
 )
+
+# ---------------------------------------------------------------- operations
+
+STATION_EMPTY_FULL_HOURS = (
+    _HOURLY_VALUES
+    + """SELECT station_code, count(numbikesavailable) AS slots_with_data,
+       count(*) FILTER (WHERE numbikesavailable = 0) AS empty_hours,
+       count(*) FILTER (WHERE numdocksavailable = 0) AS full_hours
+FROM hourly GROUP BY station_code"""
+)
+
+LOAD_GAPS = """WITH bounds AS (
+  SELECT date_trunc('hour', min(ingest_time)) AS lo, date_trunc('hour', max(ingest_time)) AS hi FROM station_snapshots
+), hours AS (
+  SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM bounds WHERE lo IS NOT NULL
+)
+SELECT hour FROM hours
+WHERE hour NOT IN (SELECT DISTINCT date_trunc('hour', ingest_time) FROM station_snapshots)"""
+
+LATE_LOADS = r"""WITH firsts AS (
+  SELECT file_name, min(ingest_time) AS first_ingest_time FROM station_snapshots GROUP BY file_name
+), named AS (
+  SELECT file_name, first_ingest_time,
+         timezone('Europe/Paris', strptime(nullif(regexp_extract(file_name, '(\d{14})\.parquet$', 1), ''), '%Y%m%d%H%M%S')) AS named_time
+  FROM firsts
+)
+SELECT file_name, named_time, first_ingest_time,
+       (epoch_us(first_ingest_time) - epoch_us(named_time)) / 60000000.0 AS lag_minutes
+FROM named
+WHERE (epoch_us(first_ingest_time) - epoch_us(named_time)) / 60000000.0 >= 60"""

@@ -99,3 +99,15 @@ def top_station_density(density: DataFrame, k: int = 1) -> DataFrame:
         "arrondissement_id",
         k,
     )
+
+
+def empty_full_hours(hourly: DataFrame) -> DataFrame:
+    """Per station: slots with data, slots with no bike to rent and slots with no free dock.
+
+    Empty and full stations are the service failures rebalancing crews act on.
+    """
+    return hourly.groupBy("station_code").agg(
+        F.count("numbikesavailable").alias("slots_with_data"),
+        F.count_if(F.col("numbikesavailable") == 0).alias("empty_hours"),
+        F.count_if(F.col("numdocksavailable") == 0).alias("full_hours"),
+    )

@@ -112,3 +112,41 @@ def load_errors(listing: DataFrame) -> DataFrame:
     return listing.select(base_name(F.col("path")).alias("file_name"), error.alias("error_message")).where(
         F.col("error_message").isNotNull()
     )
+
+
+def load_gaps(raw: DataFrame) -> DataFrame:
+    """Whole hours between the first and the last load with no load at all: ``hour``.
+
+    The span's hours are generated from the two bounds (one row per hour of the
+    span, a size known from the bounds) and anti-joined with the loaded hours.
+    """
+    loaded = raw.select(F.date_trunc("hour", F.col("ingest_time")).alias("hour")).distinct()
+    bounds = raw.agg(
+        F.date_trunc("hour", F.min("ingest_time")).alias("lo"), F.date_trunc("hour", F.max("ingest_time")).alias("hi")
+    )
+    hours = bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    )
+    return hours.join(loaded, "hour", "left_anti")
+
+
+SNAPSHOT_STAMP = r"(\d{14})\.parquet$"
+
+
+def late_loads(raw: DataFrame, tz: str = "Europe/Paris", min_lag_minutes: float = 60.0) -> DataFrame:
+    """Files first loaded at least ``min_lag_minutes`` after the instant their name records.
+
+    The name holds the landing instant as wall time in ``tz``; the lag is from
+    that instant to the file's first ``ingest_time``. Columns: ``file_name,
+    named_time, first_ingest_time, lag_minutes``.
+    """
+    first = raw.groupBy("file_name").agg(F.min("ingest_time").alias("first_ingest_time"))
+    stamp = F.regexp_extract(F.col("file_name"), SNAPSHOT_STAMP, 1)
+    wall = F.to_timestamp(F.when(stamp != "", stamp), "yyyyMMddHHmmss")
+    named = F.to_utc_timestamp(wall, tz)
+    lag = (F.unix_micros(F.col("first_ingest_time")) - F.unix_micros(F.col("named_time"))) / F.lit(60_000_000.0)
+    return (
+        first.select("file_name", named.alias("named_time"), "first_ingest_time")
+        .withColumn("lag_minutes", lag)
+        .where(F.col("lag_minutes") >= F.lit(min_lag_minutes))
+    )

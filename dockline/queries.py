@@ -670,3 +670,21 @@ def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     job = streams.StatusStream(spark, table_path(data_dir, "station_snapshots"), root)
     job.run()
     return job.result()
+
+
+# ---------------------------------------------------------------- operations
+
+
+def station_empty_full_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each station spent empty (no bike) or full (no free dock) over the daily grid."""
+    return an.empty_full_hours(Build(spark, data_dir).hourly(with_geom=False))
+
+
+def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours between the first and last load of the raw table with no load."""
+    return qa.load_gaps(Inputs(spark, data_dir).station_snapshots)
+
+
+def late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files first loaded an hour or more after the landing instant in their name."""
+    return qa.late_loads(Inputs(spark, data_dir).station_snapshots)
