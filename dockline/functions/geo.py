@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from dockline.functions.wkb import decode_wkb
 from dockline.schemas import MULTIPOLYGON
 
-__all__ = ["bbox", "centroid", "contains", "decode_wkb", "from_geojson", "lat", "lon", "to_geojson", "within"]
+__all__ = [
+    "bbox", "centroid", "contains", "decode_wkb", "from_geojson", "in_bbox", "lat", "lon", "to_geojson", "within", "within_fast",
+]
 
 
 def lon(point: Column) -> Column:
@@ -92,6 +94,17 @@ def within(point: Column, geom: Column) -> Column:
     return F.coalesce(F.exists(geom, part_holds), F.lit(False))
 
 
+def in_bbox(point: Column, box: Column) -> Column:
+    """Strictly inside a ``bbox()`` struct: a cheap necessary condition for :func:`within`."""
+    x, y = point["lon"], point["lat"]
+    return (x > box["min_lon"]) & (x < box["max_lon"]) & (y > box["min_lat"]) & (y < box["max_lat"])
+
+
+def within_fast(point: Column, geom: Column, box: Column) -> Column:
+    """:func:`within`, with the bounding-box test first so far pairs skip the ring test."""
+    return F.when(F.coalesce(in_bbox(point, box), F.lit(False)), within(point, geom)).otherwise(F.lit(False))
+
+
 def contains(geom: Column, point: Column) -> Column:
     """The mirror of :func:`within`."""
     return within(point, geom)

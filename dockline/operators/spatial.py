@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockline.functions.geo import bbox, within
+from dockline.functions.geo import bbox, in_bbox, within
 
 # Cells per average polygon side; a polygon of average size covers about this
 # many cells squared, and a point's candidate list stays short.
@@ -72,10 +72,4 @@ def spatial_join(
         F.floor(p["lat"] / F.lit(step)).alias("_cy"),
     )
     pairs = pts.join(cells, ["_cx", "_cy"], "inner")
-    in_box = (
-        (p["lon"] > F.col("_box.min_lon"))
-        & (p["lon"] < F.col("_box.max_lon"))
-        & (p["lat"] > F.col("_box.min_lat"))
-        & (p["lat"] < F.col("_box.max_lat"))
-    )
-    return pairs.where(in_box).where(within(p, F.col(geom))).drop("_cx", "_cy", "_box")
+    return pairs.where(in_bbox(p, F.col("_box"))).where(within(p, F.col(geom))).drop("_cx", "_cy", "_box")

@@ -1,8 +1,8 @@
 """Map-ready output of the density mart: GeoJSON features, colour classes and labels.
 
 Everything is computed per row in the JVM; the colour scale needs the global
-minimum and maximum density, a one-row aggregate joined back as a broadcast
-side. Features are written as GeoJSON lines (one Feature per line), which any
+minimum and maximum density, one small aggregate whose two values are applied
+as literals. Features are written as GeoJSON lines (one Feature per line), which any
 number of tasks can write in parallel; a single FeatureCollection document is
 also assembled when the layer is small enough to hold in one task.
 """
@@ -43,16 +43,20 @@ def classify(df: DataFrame, column: str, bins: int = BINS, out: str = "density_c
     """Equal-width classes 1..bins over the non-null range of a column.
 
     ``1 + floor(bins * (v - lo) / (hi - lo))`` capped at ``bins``; 1 when
-    lo = hi; null for a null value.
+    lo = hi; null for a null value. The two bounds are one small aggregate,
+    brought to the driver and applied as literals.
     """
-    bounds = df.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
-    v, lo, hi = F.col(column), F.col("_lo"), F.col("_hi")
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    v = F.col(column)
+    if bounds is None or bounds["lo"] is None:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    lo, hi = F.lit(float(bounds["lo"])), F.lit(float(bounds["hi"]))
     cls = (
         F.when(v.isNull(), F.lit(None))
         .when(hi == lo, F.lit(1))
         .otherwise(F.least(F.lit(1) + F.floor(F.lit(float(bins)) * (v - lo) / (hi - lo)), F.lit(bins)))
     )
-    return df.crossJoin(F.broadcast(bounds)).withColumn(out, cls.cast("int")).drop("_lo", "_hi")
+    return df.withColumn(out, cls.cast("int"))
 
 
 def label_text(name: F.Column, density: F.Column) -> F.Column:

@@ -301,9 +301,10 @@ def point_within_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     points = t.station_snapshots.where(F.col("coordonnees_geo").isNotNull()).select(
         F.col("coordonnees_geo.lon").alias("lon"), F.col("coordonnees_geo.lat").alias("lat")
     ).distinct()
-    shapes = t.districts.select("c_ar", "geom")
+    shapes = t.districts.select("c_ar", "geom", geo.bbox(F.col("geom")).alias("box"))
+    point = F.struct(F.col("lon"), F.col("lat"))
     return points.crossJoin(shapes).select(
-        "lon", "lat", "c_ar", geo.within(F.struct(F.col("lon"), F.col("lat")), F.col("geom")).alias("within")
+        "lon", "lat", "c_ar", geo.within_fast(point, F.col("geom"), F.col("box")).alias("within")
     )
 
 
