@@ -1,10 +1,10 @@
 """Filters, aggregates and joins shared by the models.
 
 Per-key "latest row" and "first time" questions are answered with
-aggregates (``max`` of a struct, ``min``) rather than windows: aggregates
-combine partially on the map side, so a key that holds a large share of the
-rows (a workshop code listed once per repair bay in every file) is reduced to
-one row per map task before the shuffle.
+aggregates rather than windows: aggregates combine partially on the map side,
+so a key that holds a large share of the rows (a workshop code listed once per
+repair bay in every file) is reduced to one row per map task before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -79,11 +79,21 @@ def distinct_keys(df: DataFrame, column: str) -> DataFrame:
 def latest_by_aggregate(df: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per key: the payload of the row greatest in ``order`` (lexicographic).
 
-    Rows tied on ``order`` are broken by the payload itself, so the result is
-    deterministic. Combines partially before the shuffle.
+    Two phases, both without sorting the input: a hash aggregate finds each
+    key's greatest first ordering column (a fixed-width value, so it combines
+    on the map side), a semi join keeps the rows at that value (planned as a
+    broadcast when the per-key side is small, otherwise shuffled with skew
+    handling), and only those few rows go through the struct maximum. Rows
+    still tied are broken by the payload itself, so the result is
+    deterministic.
     """
+    first = order[0]
+    newest = df.groupBy(key).agg(F.max(first).alias("_newest")).withColumnRenamed(key, "_key")
+    at_newest = df.join(
+        newest, (df[key] == newest["_key"]) & df[first].eqNullSafe(newest["_newest"]), "left_semi"
+    )
     fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(c) for c in payload]
-    best = df.groupBy(key).agg(F.max(F.struct(*fields)).alias("_best"))
+    best = at_newest.groupBy(key).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(key, *[F.col("_best")[c].alias(c) for c in payload])
 
 
