@@ -4,14 +4,15 @@ For every key and every slot, take the observation with the greatest time at
 or before the slot, with no lookback limit. Slots before a key's first
 observation keep null values.
 
-Plan, per key, with no join and no pair enumeration:
+Plan, per key, with no inequality join and no pair enumeration:
 
 1. Each observation maps to the first slot it can fill (slot 0 for anything
    older than the grid; nothing for observations after the last slot).
-2. ``groupBy(key, slot).max(struct(time, values))`` keeps the newest
-   observation per key and slot. This aggregate combines on the map side, so
-   a key holding a third of all rows still shuffles at most one row per slot
-   per map task.
+2. The newest observation per key and slot is kept: for slot 0 (the whole
+   history before the grid) by a hash aggregate of the greatest time and a
+   semi join back, for the other slots by ``max(struct(time, values))`` per
+   (key, slot). Both combine on the map side, so a key holding a third of
+   all rows still shuffles at most one row per slot per map task.
 3. The grid is generated per key with ``explode(sequence())`` and unioned with
    the reduced observations; a running ``last(..., ignorenulls)`` over
    ``partitionBy(key).orderBy(slot, side)`` carries the latest observation
@@ -32,15 +33,31 @@ from dockline.functions.timegrid import Grid, slot_index, slot_time
 
 
 def latest_per_slot(obs: DataFrame, key: str, ts: str, values: Sequence[str], grid: Grid) -> DataFrame:
-    """Newest observation per (key, first slot it fills): ``key, _slot, _obs``."""
-    idx = slot_index(F.col(ts), grid)
-    return (
-        obs.where(F.col(ts).isNotNull())
-        .select(key, idx.alias("_slot"), F.struct(F.col(ts).alias("_ts"), *[F.col(v) for v in values]).alias("_obs"))
+    """Newest observation per (key, first slot it fills): ``key, _slot, _obs``.
+
+    Observations at or before the first slot all fill slot 0; for a short grid
+    over a long history that is almost every row. Those rows are reduced in two
+    hash phases (greatest time per key, then a semi join back on it, whose
+    per-key side is small), so the bulk of the history is never sorted. Rows
+    inside the grid go through a per-(key, slot) struct maximum.
+    """
+    start = F.lit(grid.start)
+    rows = obs.where(F.col(ts).isNotNull())
+    payload = F.struct(F.col(ts).alias("_ts"), *[F.col(v) for v in values])
+
+    before = rows.where(F.col(ts) <= start)
+    newest = before.groupBy(key).agg(F.max(ts).alias("_newest")).withColumnRenamed(key, "_key")
+    at_newest = before.join(newest, (before[key] == newest["_key"]) & (before[ts] == newest["_newest"]), "left_semi")
+    seed = at_newest.groupBy(key).agg(F.max(payload).alias("_obs")).select(key, F.lit(0).cast("long").alias("_slot"), "_obs")
+
+    inside = (
+        rows.where(F.col(ts) > start)
+        .select(key, slot_index(F.col(ts), grid).alias("_slot"), payload.alias("_obs"))
         .where(F.col("_slot") < F.lit(grid.count))
         .groupBy(key, "_slot")
         .agg(F.max("_obs").alias("_obs"))
     )
+    return seed.unionByName(inside)
 
 
 def asof_resample(

@@ -42,9 +42,11 @@ def test_models_run_without_python(spark, sf_small):
         assert not any(node in text for node in PYTHON_NODES), text[:500]
 
 
-def test_resample_has_no_join(spark, sf_small):
+def test_resample_has_no_inequality_join(spark, sf_small):
     b = Q.Build(spark, sf_small)
     keys = b.raw.select(F.col("stationcode").alias("station_code")).distinct()
     text = plan(m.status_grid(m.conform_status(b.raw), keys, trailing_grid(Q.AS_OF)))
-    assert "Join" not in text
+    assert "NestedLoopJoin" not in text and "Cartesian" not in text
+    joins = [line for line in text.splitlines() if "Join" in line]
+    assert all("LeftSemi" in line for line in joins)
     assert "Window" in text
