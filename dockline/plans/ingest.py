@@ -19,6 +19,7 @@ Only file names reach the Spark driver (to choose which files to open).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -118,28 +119,57 @@ def hourly_load(
     spark: SparkSession,
     registry_path: str,
     listing: DataFrame,
-    landed: DataFrame,
+    landed: DataFrame | None,
     raw: DataFrame,
     raw_path: str,
     now: str | datetime,
+    reader: Callable[[list[str]], DataFrame] | None = None,
 ) -> LoadResult:
     """Run one hourly load; returns the appended rows and the new registry, both read back.
 
-    ``landed`` holds the rows of landed files with their ``file_name`` (see
-    ``dockline.sources.landing.read_landed``); only loadable files' rows are
-    used. ``raw`` is the raw table as it is before the load, and new rows are
-    stored under ``raw_path`` as one batch folder named for ``now``.
+    The landed rows come either as a DataFrame with a ``file_name`` column
+    (``landed``; only loadable files' rows are used) or from ``reader``, a
+    function opening the given file names (see
+    ``dockline.sources.landing.read_landed``). With a reader, only audited
+    loadable files are opened, and when reading them together fails (a file
+    whose footer is sound but whose data is not), they are loaded one by one:
+    the ones that still fail are marked FAILED with the error, the others load.
+    ``raw`` is the raw table as it is before the load; new rows are stored
+    under ``raw_path`` as one batch folder named for ``now``.
     """
     registry = reg.open_registry(spark, registry_path)
     registered, loadable, errors = load_plan(registry, listing, raw, now)
-    rows = stamp_rows(landed, loadable)
     batch_name = instant(now).strftime("%Y%m%d%H%M%S")
-    write_batch(rows, raw_path, batch_name)
+    if reader is None:
+        write_batch(stamp_rows(landed, loadable), raw_path, batch_name)
+    else:
+        errors = _load_with_reader(spark, reader, loadable, errors, raw_path, batch_name)
     appended = read_batches(spark, f"{raw_path.rstrip('/')}/batch={batch_name}")
     saved = reg.save_registry(spark, settle(registered, errors, now), registry_path)
     return LoadResult(appended, saved)
 
 
+def _load_with_reader(spark, reader, loadable: DataFrame, errors: DataFrame, raw_path: str, batch_name: str) -> DataFrame:
+    """Load the loadable files through ``reader``, isolating files that fail to read."""
+    names = sorted(r["file_name"] for r in loadable.select("file_name").collect())
+    try:
+        write_batch(stamp_rows(reader(names), loadable), raw_path, batch_name)
+        return errors
+    except Exception:
+        good, bad = [], []
+        for name in names:
+            try:
+                reader([name]).select(*FEED_COLUMNS).write.format("noop").mode("overwrite").save()
+                good.append(name)
+            except Exception as exc:
+                bad.append((name, "unreadable file: " + str(exc).strip().splitlines()[0][:200]))
+        rows = stamp_rows(reader(good), loadable) if good else spark.createDataFrame([], RAW_SCHEMA)
+        write_batch(rows, raw_path, batch_name)
+        if not bad:
+            return errors
+        return errors.unionByName(spark.createDataFrame(bad, "file_name string, error_message string"))
+
+
 def earliest_snapshot(listing: DataFrame, landed: DataFrame) -> DataFrame:
     """The landed file with the earliest modification time among readable, complete files with rows."""
     bad = quality.load_errors(listing).select(F.col("file_name").alias("_bad"))

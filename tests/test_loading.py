@@ -136,3 +136,35 @@ def test_landing_round_trip(spark, scratch):
     assert manifest == {"a.parquet": 2, "b.parquet": 1}
     back = read_landed(spark, f"{scratch}/landing", ["a.parquet"])
     assert back.count() == 2 and back.columns == FEED_COLUMNS + ["file_name"]
+
+
+def test_a_file_with_a_sound_footer_but_bad_data_is_isolated(spark, scratch):
+    from dockline.sources.landing import read_landed
+
+    landing = f"{scratch}/landing"
+    os.makedirs(f"{landing}/file_name=good.parquet")
+    os.makedirs(f"{landing}/file_name=bad.parquet")
+    pq.write_table(_feed_table(4, code="g"), f"{landing}/file_name=good.parquet/part-0.parquet")
+    bad_file = f"{landing}/file_name=bad.parquet/part-0.parquet"
+    pq.write_table(_feed_table(400, code="b"), bad_file, compression="snappy")
+    # deliberately corrupted for the test: zero the first data pages, keep the footer
+    with open(bad_file, "r+b") as fh:
+        fh.seek(8)
+        fh.write(b"\x00" * 2000)
+    listing = spark.createDataFrame(
+        [
+            ("landing/good.parquet", datetime(2026, 10, 25, 20, 0), 1, FEED_COLUMNS, 4),
+            ("landing/bad.parquet", datetime(2026, 10, 25, 20, 0), 1, FEED_COLUMNS, 400),
+        ],
+        "path string, modification_time timestamp, length long, footer_columns array<string>, footer_rows long",
+    )
+    registry_path = f"{scratch}/registry"
+    reg.open_registry(spark, registry_path)
+    result = ingest.hourly_load(
+        spark, registry_path, listing, None, spark.createDataFrame([], RAW_SCHEMA), f"{scratch}/raw",
+        "2026-10-25 21:00:00", reader=lambda names: read_landed(spark, landing, names),
+    )
+    assert {r["file_name"] for r in result.rows.collect()} == {"good.parquet"}
+    states = {r["file_name"]: (r["process_status"], r["error_message"]) for r in result.registry.collect()}
+    assert states["good.parquet"][0] == "PROCESSED"
+    assert states["bad.parquet"][0] == "FAILED" and states["bad.parquet"][1].startswith("unreadable file")
