@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what each named job returns.
+"""SQL (DuckDB dialect) stating what each named job returns.
 
 Each constant is a standalone query over the input tables registered as views
 under their table names (``station_snapshots``, ``districts``, ...), with the

@@ -28,7 +28,7 @@ from dockline.functions.scalar import (
     snapshot_name,
     ts_lit,
 )
-from dockline.functions.timegrid import day_grid, floor_to, trailing_grid, window_grid
+from dockline.functions.timegrid import Grid, day_grid, floor_to, trailing_grid, window_grid
 from dockline.operators import relational as rel
 from dockline.operators.asof import asof_resample
 from dockline.operators.merge import upsert
@@ -174,8 +174,6 @@ def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     The grid spans the hour floors of the first and last load instants of the
     raw table; these two scalars are computed first.
     """
-    from dockline.functions.timegrid import Grid, floor_to
-
     b = Build(spark, data_dir)
     bounds = b.raw.agg(F.min("ingest_time").alias("lo"), F.max("ingest_time").alias("hi")).first()
     if bounds["lo"] is None:

@@ -1,4 +1,4 @@
-"""Row-for-row comparison of a Spark result with a DuckDB reference query."""
+"""Row-for-row comparison of a Spark result with a DuckDB query stating the expected rows."""
 
 from __future__ import annotations
 
