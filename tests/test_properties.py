@@ -109,3 +109,31 @@ def test_merge_is_idempotent(spark, target, source):
     assert sorted(once.collect()) == sorted(twice.collect())
     keys = {(r[0], r[3]) for r in once.collect()}
     assert len(keys) == once.count()
+
+
+def test_spatial_join_without_broadcast_equals_full_test(spark):
+    """The shuffled path of the spatial join (a polygon set too large to broadcast)."""
+    import random
+
+    rnd = random.Random(7)
+    shapes = []
+    for i in range(60):
+        x, y = rnd.randint(0, 40) / 4, rnd.randint(0, 40) / 4
+        w, h = rnd.randint(1, 12) / 4, rnd.randint(1, 12) / 4
+        shapes.append((i, [[_ring([(x, y), (x + w, y), (x + w, y + h), (x, y + h)])]]))
+    polys = spark.createDataFrame(shapes, T.StructType([T.StructField("id", T.LongType()), T.StructField("geom", MULTIPOLYGON)]))
+    pts = [(i, {"lon": rnd.randint(0, 56) / 4 + 0.125 * (i % 2), "lat": rnd.randint(0, 56) / 4}) for i in range(300)]
+    pdf = spark.createDataFrame(pts, "pid long, point struct<lon:double,lat:double>")
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = spatial_join(pdf, polys)
+        text = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and "Broadcast" not in text
+        indexed = {(r["pid"], r["id"]) for r in joined.collect()}
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    full = {(r["pid"], r["id"]) for r in pdf.crossJoin(polys).where(geo.within(F.col("point"), F.col("geom"))).collect()}
+    assert indexed == full and len(full) > 0
