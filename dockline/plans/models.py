@@ -13,13 +13,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockline.functions.scalar import km2, location_label, safe_ratio
+from dockline.functions.scalar import km2, location_label, safe_ratio, ts_lit
 from dockline.functions.timegrid import Grid
 from dockline.operators.asof import asof_resample
 from dockline.operators.relational import (
     first_seen_after,
     installed_in,
     latest_by_aggregate,
+    qualifying_duedate,
     new_keys,
     restrict,
 )
@@ -47,6 +48,36 @@ def station_codes(
     return existing.select("station_code").unionByName(new_keys(admitted, existing, "station_code"))
 
 
+def station_profile(raw: DataFrame, city: str = CITY) -> DataFrame:
+    """One pass over the raw table per station: ``stationcode, first_qualifying, newest``.
+
+    ``first_qualifying`` is the smallest ``duedate`` of installed, in-city rows
+    (what admission looks at), ``newest`` the greatest load time (where the
+    station's latest attributes are). Both are fixed-width, so this is a single
+    hash aggregate that combines on the map side and serves both admission and
+    the latest attributes.
+    """
+    return raw.groupBy("stationcode").agg(
+        F.min(qualifying_duedate(city)).alias("first_qualifying"), F.max("ingest_time").alias("newest")
+    )
+
+
+def codes_from_profile(profile: DataFrame, cutoff: str | datetime = CUTOFF) -> DataFrame:
+    """Admitted codes from a station profile: the same rule as :func:`station_codes`."""
+    return profile.where(F.col("first_qualifying") > ts_lit(cutoff)).select(F.col("stationcode").alias("station_code"))
+
+
+def info_from_profile(raw: DataFrame, profile: DataFrame, codes: DataFrame) -> DataFrame:
+    """:func:`station_info` for admitted stations, using the profile's newest load time."""
+    newest = profile.join(codes.select(F.col("station_code").alias("stationcode")), "stationcode", "left_semi").select(
+        F.col("stationcode").alias("_key"), F.col("newest").alias("_newest")
+    )
+    at_newest = raw.join(
+        newest, (raw["stationcode"] == newest["_key"]) & raw["ingest_time"].eqNullSafe(newest["_newest"]), "left_semi"
+    )
+    return _info_columns(latest_by_aggregate(at_newest, "stationcode", LATEST_ORDER, INFO_PAYLOAD))
+
+
 LATEST_ORDER = ["ingest_time", "file_name"]
 INFO_PAYLOAD = ["name", "coordonnees_geo", "code_insee_commune"]
 

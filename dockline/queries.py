@@ -83,13 +83,17 @@ class Build:
     def raw(self) -> DataFrame:
         return self.t.station_snapshots
 
+    @property
+    def profile(self) -> DataFrame:
+        return self._get("profile", lambda: m.station_profile(self.raw))
+
     @property
     def codes(self) -> DataFrame:
-        return self._get("codes", lambda: m.station_codes(self.raw))
+        return self._get("codes", lambda: m.codes_from_profile(self.profile))
 
     @property
     def info(self) -> DataFrame:
-        return self._get("info", lambda: m.station_info(self.raw, self.codes))
+        return self._get("info", lambda: m.info_from_profile(self.raw, self.profile, self.codes))
 
     @property
     def status(self) -> DataFrame:
