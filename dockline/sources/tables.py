@@ -53,15 +53,22 @@ def with_day(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn(DAY, F.to_date(F.col(ts_col)))
 
 
-def write_by_day(df: DataFrame, path: str, ts_col: str) -> None:
-    """Store rows partitioned by day of ``ts_col``, replacing only the days present.
+def cluster_by_day(df: DataFrame, ts_col: str) -> DataFrame:
+    """Range-partition rows by (day, timestamp, the other columns) before a day-partitioned write.
 
-    Rows are clustered by (day, timestamp) before the write: each task writes
-    few day folders, and one busy day is still spread over many tasks.
+    Each task then holds a contiguous run of rows and writes one or two day
+    folders, and since the ranges are cut by sampled row counts, one busy day
+    or one instant holding a large share of all rows (a single big load) is
+    still split over many tasks.
     """
+    rest = [c for c in df.columns if c not in (DAY, ts_col)]
+    return df.repartitionByRange(F.col(DAY), F.col(ts_col), *[F.col(c) for c in rest])
+
+
+def write_by_day(df: DataFrame, path: str, ts_col: str) -> None:
+    """Store rows partitioned by day of ``ts_col``, replacing only the days present."""
     (
-        with_day(df, ts_col)
-        .repartition(DAY, ts_col)
+        cluster_by_day(with_day(df, ts_col), ts_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
@@ -108,7 +115,7 @@ def merge_days(
     """
     run = f"{staging_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     src_path, merged_path = f"{run}/source", f"{run}/merged"
-    with_day(source.select(*schema.fieldNames()), ts_col).repartition(DAY, ts_col).write.partitionBy(DAY).parquet(src_path)
+    cluster_by_day(with_day(source.select(*schema.fieldNames()), ts_col), ts_col).write.partitionBy(DAY).parquet(src_path)
     days = stored_days(spark, src_path, schema)
     staged_src = read_by_day(spark, src_path, schema, keep_day=True)
     if stored_files(spark, path, _with_day_schema(schema)) and days:
@@ -116,11 +123,10 @@ def merge_days(
     else:
         touched = spark.createDataFrame([], _with_day_schema(schema))
     merged = upsert(touched, staged_src, keys)
-    merged.repartition(DAY, ts_col).write.partitionBy(DAY).parquet(merged_path)
+    cluster_by_day(merged, ts_col).write.partitionBy(DAY).parquet(merged_path)
     if days:
         (
             read_by_day(spark, merged_path, schema, keep_day=True)
-            .repartition(DAY, ts_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
