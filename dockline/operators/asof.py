@@ -41,23 +41,8 @@ def latest_per_slot(obs: DataFrame, key: str, ts: str, values: Sequence[str], gr
     per-key side is small), so the bulk of the history is never sorted. Rows
     inside the grid go through a per-(key, slot) struct maximum.
     """
-    start = F.lit(grid.start)
     rows = obs.where(F.col(ts).isNotNull())
-    payload = F.struct(F.col(ts).alias("_ts"), *[F.col(v) for v in values])
-
-    before = rows.where(F.col(ts) <= start)
-    newest = before.groupBy(key).agg(F.max(ts).alias("_newest")).withColumnRenamed(key, "_key")
-    at_newest = before.join(newest, (before[key] == newest["_key"]) & (before[ts] == newest["_newest"]), "left_semi")
-    seed = at_newest.groupBy(key).agg(F.max(payload).alias("_obs")).select(key, F.lit(0).cast("long").alias("_slot"), "_obs")
-
-    inside = (
-        rows.where(F.col(ts) > start)
-        .select(key, slot_index(F.col(ts), grid).alias("_slot"), payload.alias("_obs"))
-        .where(F.col("_slot") < F.lit(grid.count))
-        .groupBy(key, "_slot")
-        .agg(F.max("_obs").alias("_obs"))
-    )
-    return seed.unionByName(inside)
+    return newest_at_or_before(rows, key, ts, values, grid.start).unionByName(within_grid(rows, key, ts, values, grid))
 
 
 def asof_resample(
@@ -75,7 +60,19 @@ def asof_resample(
 
     ``keys`` must hold each key once. Output columns: ``key, slot_col, *values, ts_out``.
     """
-    reduced = latest_per_slot(obs, key, ts, values, grid)
+    return fill_grid(keys, latest_per_slot(obs, key, ts, values, grid), key, values, grid, slot_col, ts_out)
+
+
+def fill_grid(
+    keys: DataFrame,
+    reduced: DataFrame,
+    key: str,
+    values: Sequence[str],
+    grid: Grid,
+    slot_col: str = "normalized_time",
+    ts_out: str = "last_record_time",
+) -> DataFrame:
+    """Carry reduced observations (``key, _slot, _obs`` as from :func:`latest_per_slot`) over the grid."""
     obs_type = reduced.schema["_obs"].dataType
     slots = (
         keys.select(key)
@@ -95,6 +92,31 @@ def asof_resample(
     )
 
 
+def newest_at_or_before(obs: DataFrame, key: str, ts: str, values: Sequence[str], start) -> DataFrame:
+    """Per key, the newest observation at or before ``start``: ``key, _slot (0), _obs``.
+
+    Two hash phases (greatest time per key, then a semi join back on it), then a
+    struct maximum over the few rows at that time.
+    """
+    before = obs.where(F.col(ts).isNotNull() & (F.col(ts) <= F.lit(start)))
+    newest = before.groupBy(key).agg(F.max(ts).alias("_newest")).withColumnRenamed(key, "_key")
+    at_newest = before.join(newest, (before[key] == newest["_key"]) & (before[ts] == newest["_newest"]), "left_semi")
+    payload = F.struct(F.col(ts).alias("_ts"), *[F.col(v) for v in values])
+    return at_newest.groupBy(key).agg(F.max(payload).alias("_obs")).select(key, F.lit(0).cast("long").alias("_slot"), "_obs")
+
+
+def within_grid(obs: DataFrame, key: str, ts: str, values: Sequence[str], grid: Grid) -> DataFrame:
+    """Per (key, slot >= 1), the newest observation after the first slot that fills it."""
+    payload = F.struct(F.col(ts).alias("_ts"), *[F.col(v) for v in values])
+    return (
+        obs.where(F.col(ts) > F.lit(grid.start))
+        .select(key, slot_index(F.col(ts), grid).alias("_slot"), payload.alias("_obs"))
+        .where(F.col("_slot") < F.lit(grid.count))
+        .groupBy(key, "_slot")
+        .agg(F.max("_obs").alias("_obs"))
+    )
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

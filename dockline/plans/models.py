@@ -206,7 +206,11 @@ def status_hourly(status: DataFrame, pairs: DataFrame, grid: Grid, districts: Da
     so the wide polygon never travels through the window. Without
     ``districts`` the rows carry no ``geom`` (the stored hourly table).
     """
-    slots = status_grid(status, pairs, grid)
+    return attach_station(status_grid(status, pairs, grid), pairs, districts)
+
+
+def attach_station(slots: DataFrame, pairs: DataFrame, districts: DataFrame | None = None) -> DataFrame:
+    """Hourly slots with the station's attributes, and the district boundary when ``districts`` is given."""
     attrs = pairs.select("station_code", "station_name", "arrondissement_id", "arrondissement_name", "location", "surface_km2")
     out = slots.join(attrs, "station_code", "inner")
     cols = [
