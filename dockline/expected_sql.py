@@ -342,6 +342,7 @@ FROM hourly GROUP BY station_code"""
 
 
 def _slot_stats(start: str, end: str, select: str) -> str:
+    """CTEs up to ``filled`` (bikes per station and slot over the grid), then ``select``."""
     return (
         _with(
             *_PAIR_CTES,
@@ -685,3 +686,27 @@ SELECT file_name, named_time, first_ingest_time,
        (epoch_us(first_ingest_time) - epoch_us(named_time)) / 60000000.0 AS lag_minutes
 FROM named
 WHERE (epoch_us(first_ingest_time) - epoch_us(named_time)) / 60000000.0 >= 60"""
+
+DISTRICT_SERVICE_FAILURES = _slot_stats(
+    "TIMESTAMPTZ '2026-10-18 21:00:00+00'",
+    GRID_END,
+    """, docks AS (
+  SELECT g.station_code, g.normalized_time, st.numdocksavailable
+  FROM grid g ASOF LEFT JOIN status_one st ON g.station_code = st.station_code AND g.normalized_time >= st.update_time
+), per_station AS (
+  SELECT f.station_code, count(f.numbikesavailable) AS hours,
+         count(*) FILTER (WHERE f.numbikesavailable = 0) AS empty_hours,
+         count(*) FILTER (WHERE d.numdocksavailable = 0) AS full_hours
+  FROM filled f JOIN docks d USING (station_code, normalized_time)
+  GROUP BY f.station_code
+), ranked AS (
+  SELECT s.*, p.arrondissement_id, p.arrondissement_name, s.empty_hours + s.full_hours AS failing,
+         row_number() OVER (PARTITION BY p.arrondissement_id ORDER BY s.empty_hours + s.full_hours DESC, s.station_code) AS rn
+  FROM per_station s JOIN pairs p USING (station_code)
+)
+SELECT arrondissement_id, arrondissement_name, sum(hours) AS station_hours, sum(empty_hours) AS empty_hours,
+       sum(full_hours) AS full_hours,
+       round((sum(empty_hours) + sum(full_hours)) / nullif(sum(hours), 0), 4) AS failure_share,
+       max(CASE WHEN rn = 1 THEN station_code END) AS worst_station
+FROM ranked GROUP BY arrondissement_id, arrondissement_name""",
+)

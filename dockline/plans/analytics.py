@@ -111,3 +111,43 @@ def empty_full_hours(hourly: DataFrame) -> DataFrame:
         F.count_if(F.col("numbikesavailable") == 0).alias("empty_hours"),
         F.count_if(F.col("numdocksavailable") == 0).alias("full_hours"),
     )
+
+
+def district_service_failures(status: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
+    """Per district over a grid: station-hours with data, hours empty, hours full, the
+    share of failing hours, and the station with the most failing hours (ties by code).
+
+    Per-station counts come first (one row per station), then a district
+    rollup whose worst station is a ``max_by`` over those rows, so nothing per
+    district is ever collected.
+    """
+    slots = status_grid(status, pairs, grid)
+    per_station = slots.groupBy("station_code").agg(
+        F.count("numbikesavailable").alias("hours"),
+        F.count_if(F.col("numbikesavailable") == 0).alias("empty_hours"),
+        F.count_if(F.col("numdocksavailable") == 0).alias("full_hours"),
+    )
+    failing = F.col("empty_hours") + F.col("full_hours")
+    ranked = per_station.join(pairs.select("station_code", "arrondissement_id", "arrondissement_name"), "station_code")
+    rollup = ranked.groupBy("arrondissement_id", "arrondissement_name").agg(
+        F.sum("hours").alias("station_hours"),
+        F.sum("empty_hours").alias("empty_hours"),
+        F.sum("full_hours").alias("full_hours"),
+        F.max(failing).alias("_worst_failing"),
+    )
+    worst = (
+        ranked.withColumn("_failing", failing)
+        .join(rollup.select("arrondissement_id", "_worst_failing"), "arrondissement_id")
+        .where(F.col("_failing") == F.col("_worst_failing"))
+        .groupBy("arrondissement_id")
+        .agg(F.min("station_code").alias("worst_station"))
+    )
+    return rollup.join(worst, "arrondissement_id", "left").select(
+        "arrondissement_id",
+        "arrondissement_name",
+        "station_hours",
+        "empty_hours",
+        "full_hours",
+        F.round(F.try_divide((F.col("empty_hours") + F.col("full_hours")).cast("double"), F.col("station_hours").cast("double")), 4).alias("failure_share"),
+        "worst_station",
+    )

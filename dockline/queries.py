@@ -691,3 +691,10 @@ def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files first loaded an hour or more after the landing instant in their name."""
     return qa.late_loads(Inputs(spark, data_dir).station_snapshots)
+
+
+def district_service_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district over the last seven days of hourly slots: hours empty or full and the worst station."""
+    b = Build(spark, data_dir)
+    end = floor_to(instant(b.as_of))
+    return an.district_service_failures(b.status, b.pairs, window_grid(end - timedelta(days=7), end))
