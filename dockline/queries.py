@@ -643,9 +643,9 @@ def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One GeoJSON Feature per density-mart row, also written as GeoJSON lines."""
     density = Build(spark, data_dir).density
     props = ["arrondissement_id", "arrondissement_name", "station_count", "surface_km2", "station_density"]
-    feats = maplayer.to_features(density, "geom", props, "arrondissement_id")
-    path = f"{run_folder(spark, 'geojson_features')}/features"
-    maplayer.write_feature_lines(feats, path)
+    root = run_folder(spark, "geojson_features")
+    feats = tables.materialize(maplayer.to_features(density, "geom", props, "arrondissement_id"), f"{root}/layer")
+    maplayer.write_feature_lines(feats, f"{root}/features")
     return feats
 
 
@@ -656,9 +656,10 @@ def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map-ready density layer; features are also written as lines and as one collection."""
-    layer = maplayer.map_layer(Build(spark, data_dir).density)
+    """The map-ready density layer, stored once; its features are also written as lines and as one collection."""
     root = run_folder(spark, "map_layer_export")
+    density = tables.materialize(Build(spark, data_dir).density, f"{root}/density")
+    layer = tables.materialize(maplayer.map_layer(density), f"{root}/layer")
     maplayer.write_feature_lines(layer, f"{root}/features")
     maplayer.feature_collection(layer).write.mode("overwrite").text(f"{root}/collection")
     return layer
