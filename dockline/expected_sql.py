@@ -428,7 +428,7 @@ CHECK_NOT_NULL = f"""SELECT {RAW} FROM station_snapshots
 WHERE coordonnees_geo IS NULL OR numbikesavailable IS NULL OR duedate IS NULL"""
 
 
-def _checks(codes: str, status: str, info: str, dims: str) -> str:
+def _check_counts(codes: str, status: str, info: str, dims: str) -> str:
     return f"""SELECT 'unique_station_code' AS check_name,
        (SELECT count(*) FROM (SELECT station_code FROM {codes} WHERE station_code IS NOT NULL
                               GROUP BY station_code HAVING count(*) > 1)) AS failures
@@ -438,7 +438,7 @@ UNION ALL SELECT 'not_null_info_station_code', (SELECT count(*) FROM {info} WHER
 UNION ALL SELECT 'not_null_arrondissement_id', (SELECT count(*) FROM {dims} WHERE arrondissement_id IS NULL)"""
 
 
-QUALITY_REPORT = _with(_ADMITTED, _LATEST_INFO, _INFO, _STATUS, _DISTRICT_INFO) + _checks(
+QUALITY_REPORT = _with(_ADMITTED, _LATEST_INFO, _INFO, _STATUS, _DISTRICT_INFO) + _check_counts(
     "admitted", "status", "info", "dinfo"
 )
 
@@ -591,7 +591,7 @@ DAILY_TRANSFORM = _with(
   SELECT l.stationcode AS station_code FROM latest_info l JOIN codes c ON c.station_code = l.stationcode
 )""",
     _DISTRICT_INFO,
-) + _checks("codes", "merged", "info", "dinfo")
+) + _check_counts("codes", "merged", "info", "dinfo")
 
 # ---------------------------------------------------------------- loads
 
