@@ -20,11 +20,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
-    executor can reach. Only when the session names none (a local run or a
-    test) is a fresh local folder made and registered as the checkpoint folder.
+    executor can reach; a cluster session without one is refused. Only a local
+    session (a local run or a test) that names none gets a fresh local folder,
+    registered as its checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+                "the jobs store their tables and stream checkpoints there"
+            )
         root = tempfile.mkdtemp(prefix="dockline-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
