@@ -26,8 +26,8 @@ from dockline.llm.links import components
 K = 32
 #: Per cent of the union that two sets must share.
 SIMILAR = 80
-#: Pairs left to compare, for each list entry, at which all of them are compared at once.
-PAIRS_EACH = 4
+#: Longs in a set's bitmap. Each bit in which two bitmaps differ stands for a shingle or more that only one set has.
+BITMAP = 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,15 +58,21 @@ def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique((runs ^ runs >> np.uint64(29)).view(np.int64))
 
 
+def bitmap(values: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * BITMAP, bool)
+    bits[values & (64 * BITMAP - 1)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for b in batches:
             sets = [shingles(t, size, hashes) for t in b["text"]]
             same = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            yield pd.DataFrame({"id": b["id"], "n": [len(s) for s in sets], "same": same, "sketch": [s[:K] for s in sets]})
+            yield pd.DataFrame({"id": b["id"], "n": [len(s) for s in sets], "same": same, "sketch": [s[:K] for s in sets], "bits": list(map(bitmap, sets))})
 
-    return docs.mapInPandas(sketch, f"id {dict(docs.dtypes)['id']}, n long, same binary, sketch array<long>")
+    return docs.mapInPandas(sketch, f"id {dict(docs.dtypes)['id']}, n long, same binary, sketch array<long>, bits array<long>")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -81,15 +87,20 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _lists(sets: DataFrame) -> DataFrame:
-    """Entries ``value, id`` of the inverted lists: the rarest half of each sketch, and one more."""
+    """Entries ``value, id, own`` of the inverted lists: the rarest half of each sketch, and one more.
+
+    ``own`` counts the sketch's values that no other document has. They are the
+    rarest, and need no list.
+    """
     values = sets.select("id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
     met = values.join(shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("docs", "value"))).alias("met"))
-    taken = F.floor(F.size("sketch") / 2) + 1 - (F.size("sketch") - F.size("met"))  # values of no other document come first
+    size = F.size("sketch")
+    taken = F.greatest(F.floor(size / 2).cast("int") + 1 - (size - F.size("met")), F.lit(0))
     return (
         met.join(sets.select("id", "sketch"), "id")
-        .select("id", F.explode(F.slice("met", 1, F.greatest(taken, F.lit(0)).cast("int"))).alias("x"))
-        .select("x.value", "id")
+        .select("id", (size - F.size("met")).alias("own"), F.explode(F.slice("met", 1, taken)).alias("x"))
+        .select("x.value", "id", "own")
     )
 
 
@@ -113,49 +124,42 @@ def _pair(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _with_hubs(lists: DataFrame) -> DataFrame:
+    """Pair every document with the one of each list that has the least of its own."""
+    hub = lists.groupBy("value").agg(F.min(F.struct("own", "id")).alias("hub"))
+    return lists.join(hub, "value").where(F.col("id") != F.col("hub.id")).select(*_pair(F.col("id"), F.col("hub.id"))).distinct()
+
+
+def _across(lists: DataFrame, found: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Pairs of a list that aren't connected yet, unless their bitmaps rule them out.
+
+    Lists within one component need nothing more. In the others, documents
+    outside the largest component meet the whole list.
+    """
+    entries = lists.join(found, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+    parts = entries.groupBy("value", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("value").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main")).where("parts > 1")
+    sizes = sets.select("id", "n", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
+    entries = stored(entries.join(main.select("value", F.col("main.component").alias("main")), "value").join(sizes, "id"), "entries")
+    outside = entries.where("component <> main").select("value", *[F.col(c).alias(f"{c}_") for c in entries.columns if c != "value"])
+    apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_"))) for i in range(BITMAP)), F.lit(0))
+    could = (100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("n_"))
+    once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("id_"))
+    return entries.join(outside, "value").where((F.col("component") != F.col("component_")) & once & could).select(*_pair(F.col("id"), F.col("id_"))).distinct()
+
+
 def link_all(docs: DataFrame, sets: DataFrame, size: int, similar: int) -> DataFrame:
     """``node, component`` of all documents that have a link.
 
-    In each list every document is first compared with one other, another one
-    each turn, until lists hold few documents outside their largest component.
-    Those are then compared with the whole list, which leaves out only pairs that
-    are connected already.
+    First each list's documents are compared with one of them, which joins most
+    groups; then pairs that are still apart, unless they can't be similar.
     """
     lists = stored(_lists(sets), "lists")
     needed = lists.select(F.col("id").alias("needed")).distinct()
     full = stored(_full_sets(docs.join(needed, F.col("id") == F.col("needed"), "left_semi"), size), "shingles")
-    links, tried = None, None
-    found = lists.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    pairs_left = None
-    while True:
-        entries = lists.join(found, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("component"))
-        open_ = entries.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("value")
-        entries = stored(entries.join(open_, "value"), "entries")
-        parts = entries.groupBy("value", "component").agg(F.count("*").alias("n"))
-        main = parts.groupBy("value").agg(F.sum("n").alias("entries"), F.max(F.struct("n", "component")).alias("main"))
-        before, (pairs_left, n) = pairs_left, main.agg(F.sum((F.col("entries") - F.col("main.n")) * F.col("entries")), F.sum("entries")).first()
-        if not pairs_left:
-            return found
-        last = pairs_left <= PAIRS_EACH * n or before is not None and pairs_left > 0.7 * before
-        if last:
-            outside = entries.join(main.select("value", "main.component"), ["value", "component"], "left_anti")
-            other = outside.select("value", F.col("id").alias("other"), F.col("component").alias("other_component"))
-            met = entries.join(other, "value").where("component <> other_component")
-        else:
-            turn = F.lit(0 if before is None else before)
-            first = entries.groupBy("value").agg(F.min(F.struct(F.xxhash64("component", turn), "id", "component")).alias("first"))
-            met = entries.join(first, "value").select("id", "component", F.col("first.id").alias("other"), F.col("first.component").alias("c"))
-            met = met.where("component <> c")
-        pairs = met.select(*_pair(F.col("id"), F.col("other"))).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(_likely(pairs, sets, similar), "pairs")
-        tried = pairs if tried is None else tried.unionAll(pairs)
-        new = _confirmed(pairs, full, similar)
-        links = stored(new if links is None else links.unionAll(new), "found")
-        found = components(links)
-        if last:
-            return found
+    first = stored(_confirmed(_likely(_with_hubs(lists), sets, similar), full, similar), "found")
+    more = _likely(_across(lists, components(first), sets, similar), sets, similar)
+    return components(first.unionAll(_confirmed(more, full, similar)))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, similar: int = SIMILAR) -> DataFrame:
@@ -170,7 +174,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     known = stored(_sketches(rows, size), "sketches")
     real = known.where("n > 0 and id is not null")
-    sets = stored(real.groupBy("same").agg(F.min(F.struct("id", "n", "sketch")).alias("x")).select("same", "x.*"), "sets")
+    sets = stored(real.groupBy("same").agg(F.min(F.struct("id", "n", "sketch", "bits")).alias("x")).select("same", "x.*"), "sets")
     found = link_all(rows, sets, size, similar)
     groups = sets.join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("component_id"))
     out = known.join(groups, "same", "left")
