@@ -696,17 +696,19 @@ DISTRICT_SERVICE_FAILURES = _slot_stats(
 ), per_station AS (
   SELECT f.station_code, count(f.numbikesavailable) AS hours,
          count(*) FILTER (WHERE f.numbikesavailable = 0) AS empty_hours,
-         count(*) FILTER (WHERE d.numdocksavailable = 0) AS full_hours
+         count(*) FILTER (WHERE d.numdocksavailable = 0) AS full_hours,
+         count(*) FILTER (WHERE f.numbikesavailable = 0 OR d.numdocksavailable = 0) AS failing
   FROM filled f JOIN docks d USING (station_code, normalized_time)
+  WHERE f.numbikesavailable IS NOT NULL
   GROUP BY f.station_code
 ), ranked AS (
-  SELECT s.*, p.arrondissement_id, p.arrondissement_name, s.empty_hours + s.full_hours AS failing,
-         row_number() OVER (PARTITION BY p.arrondissement_id ORDER BY s.empty_hours + s.full_hours DESC, s.station_code) AS rn
+  SELECT s.*, p.arrondissement_id, p.arrondissement_name,
+         row_number() OVER (PARTITION BY p.arrondissement_id ORDER BY s.failing DESC, s.station_code) AS rn
   FROM per_station s JOIN pairs p USING (station_code)
 )
 SELECT arrondissement_id, arrondissement_name, sum(hours) AS station_hours, sum(empty_hours) AS empty_hours,
        sum(full_hours) AS full_hours,
-       round((sum(empty_hours) + sum(full_hours)) / nullif(sum(hours), 0), 4) AS failure_share,
+       round(sum(failing) / nullif(sum(hours), 0), 4) AS failure_share,
        max(CASE WHEN rn = 1 THEN station_code END) AS worst_station
 FROM ranked GROUP BY arrondissement_id, arrondissement_name""",
 )

@@ -117,22 +117,28 @@ def district_service_failures(status: DataFrame, pairs: DataFrame, grid: Grid) -
     """Per district over a grid: station-hours with data, hours empty, hours full, the
     share of failing hours, and the station with the most failing hours (ties by code).
 
+    Only hours with a number of bikes count. An hour that is both empty and full
+    fails once.
+
     Per-station counts come first (one row per station), then a district
     rollup whose worst station is a ``max_by`` over those rows, so nothing per
     district is ever collected.
     """
     slots = status_grid(status, pairs, grid)
-    per_station = slots.groupBy("station_code").agg(
-        F.count("numbikesavailable").alias("hours"),
-        F.count_if(F.col("numbikesavailable") == 0).alias("empty_hours"),
-        F.count_if(F.col("numdocksavailable") == 0).alias("full_hours"),
+    empty, full = F.col("numbikesavailable") == 0, F.coalesce(F.col("numdocksavailable") == 0, F.lit(False))
+    per_station = slots.where("numbikesavailable is not null").groupBy("station_code").agg(
+        F.count("*").alias("hours"),
+        F.count_if(empty).alias("empty_hours"),
+        F.count_if(full).alias("full_hours"),
+        F.count_if(empty | full).alias("failing_hours"),
     )
-    failing = F.col("empty_hours") + F.col("full_hours")
+    failing = F.col("failing_hours")
     ranked = per_station.join(pairs.select("station_code", "arrondissement_id", "arrondissement_name"), "station_code")
     rollup = ranked.groupBy("arrondissement_id", "arrondissement_name").agg(
         F.sum("hours").alias("station_hours"),
         F.sum("empty_hours").alias("empty_hours"),
         F.sum("full_hours").alias("full_hours"),
+        F.sum(failing).alias("_failing"),
         F.max(failing).alias("_worst_failing"),
     )
     worst = (
@@ -148,6 +154,6 @@ def district_service_failures(status: DataFrame, pairs: DataFrame, grid: Grid) -
         "station_hours",
         "empty_hours",
         "full_hours",
-        F.round(F.try_divide((F.col("empty_hours") + F.col("full_hours")).cast("double"), F.col("station_hours").cast("double")), 4).alias("failure_share"),
+        F.round(F.try_divide(F.col("_failing").cast("double"), F.col("station_hours").cast("double")), 4).alias("failure_share"),
         "worst_station",
     )

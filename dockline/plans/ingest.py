@@ -19,19 +19,25 @@ Only file names reach the Spark driver (to choose which files to open).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockline.functions.scalar import base_name, instant, ts_lit
 from dockline.plans import quality, registry as reg
 from dockline.schemas import FEED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from dockline.sources import tables
 
 DEFAULT_FILE_NAME = "manual_load.parquet"
 ISO_CODE = "FR-75"
+LOADS_SCHEMA = T.StructType([T.StructField("folder", T.StringType())])
+# How Spark and its Parquet reader report a file whose content can't be decoded.
+UNREADABLE = ("is not a Parquet file", "ParquetDecodingException", "FAILED_READ_FILE.CANNOT_READ_FILE_FOOTER", "can not read class org.apache.parquet.format", "could not read page", "Could not read footer")
 
 
 def add_lineage(df: DataFrame, now: str | datetime, file_name: str = DEFAULT_FILE_NAME) -> DataFrame:
@@ -56,18 +62,31 @@ def append_snapshots(raw: DataFrame, batch: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).unionByName(batch.select(*RAW_COLUMNS))
 
 
-def write_batch(batch: DataFrame, raw_path: str, batch_id: str) -> None:
-    """Store one load's rows as their own folder of the raw table.
+def write_batch(batch: DataFrame, raw_path: str, batch_id: str) -> DataFrame:
+    """Store one load's rows in a new folder of the raw table; returns them read back.
 
-    Overwriting the batch's own folder makes a retried write idempotent; the
-    raw table is the union of its batch folders.
+    The folder joins the table's list of loads only once it is complete, so a
+    load that stopped halfway leaves no rows, and none overwrites another.
     """
-    batch.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/batch={batch_id}")
+    spark, root = batch.sparkSession, raw_path.rstrip("/")
+    folder = f"{root}/rows/{batch_id}-{uuid.uuid4().hex[:12]}"
+    batch.select(*RAW_COLUMNS).write.parquet(folder)
+    listed = [*_loads(spark, root), folder]
+    version = tables.next_version(spark, f"{root}/loads", LOADS_SCHEMA)
+    tables.write_version(spark.createDataFrame([(f,) for f in listed], LOADS_SCHEMA), f"{root}/loads", version)
+    return spark.read.schema(RAW_SCHEMA).parquet(folder)
+
+
+def _loads(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all complete loads, one for each load run."""
+    found = tables.read_version(spark, f"{root}/loads", LOADS_SCHEMA)
+    return [r["folder"] for r in found.collect()] if found is not None else []
 
 
 def read_batches(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The rows stored by :func:`write_batch` under one folder."""
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
+    """The rows of all complete loads stored by :func:`write_batch`."""
+    folders = _loads(spark, raw_path.rstrip("/"))
+    return spark.read.schema(RAW_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], RAW_SCHEMA)
 
 
 def load_plan(registry: DataFrame, listing: DataFrame, raw: DataFrame, now: str | datetime):
@@ -135,39 +154,54 @@ def hourly_load(
     whose footer is sound but whose data is not), they are loaded one by one:
     the ones that still fail are marked FAILED with the error, the others load.
     ``raw`` is the raw table as it is before the load; new rows are stored
-    under ``raw_path`` as one batch folder named for ``now``.
+    under ``raw_path`` in a folder of their own; with nothing to load, none is written.
     """
     registry = reg.open_registry(spark, registry_path)
     registered, loadable, errors = load_plan(registry, listing, raw, now)
     batch_name = instant(now).strftime("%Y%m%d%H%M%S")
-    if reader is None:
-        write_batch(stamp_rows(landed, loadable), raw_path, batch_name)
-    else:
-        errors = _load_with_reader(spark, reader, loadable, errors, raw_path, batch_name)
-    appended = read_batches(spark, f"{raw_path.rstrip('/')}/batch={batch_name}")
+    appended = spark.createDataFrame([], RAW_SCHEMA)
+    if not loadable.isEmpty():
+        if reader is None:
+            appended = write_batch(stamp_rows(landed, loadable), raw_path, batch_name)
+        else:
+            appended, errors = _load_with_reader(spark, reader, loadable, errors, raw_path, batch_name)
     saved = reg.save_registry(spark, settle(registered, errors, now), registry_path)
     return LoadResult(appended, saved)
 
 
-def _load_with_reader(spark, reader, loadable: DataFrame, errors: DataFrame, raw_path: str, batch_name: str) -> DataFrame:
-    """Load the loadable files through ``reader``, isolating files that fail to read."""
+def _load_with_reader(spark, reader, loadable: DataFrame, errors: DataFrame, raw_path: str, batch_name: str):
+    """Load the loadable files through ``reader``; returns the rows and all errors.
+
+    Files that can't be decoded are set aside. Any other failure, such as a
+    storage timeout, fails the load, and the next run tries its files again.
+    """
     names = sorted(r["file_name"] for r in loadable.select("file_name").collect())
     try:
-        write_batch(stamp_rows(reader(names), loadable), raw_path, batch_name)
-        return errors
-    except Exception:
-        good, bad = [], []
-        for name in names:
-            try:
-                reader([name]).select(*FEED_COLUMNS).write.format("noop").mode("overwrite").save()
-                good.append(name)
-            except Exception as exc:
-                bad.append((name, "unreadable file: " + str(exc).strip().splitlines()[0][:200]))
-        rows = stamp_rows(reader(good), loadable) if good else spark.createDataFrame([], RAW_SCHEMA)
-        write_batch(rows, raw_path, batch_name)
-        if not bad:
-            return errors
-        return errors.unionByName(spark.createDataFrame(bad, "file_name string, error_message string"))
+        return write_batch(stamp_rows(reader(names), loadable), raw_path, batch_name), errors
+    except Exception as exc:
+        if not _undecodable(exc):
+            raise
+    good, bad = [], []
+    for name in names:
+        try:
+            reader([name]).select(*FEED_COLUMNS).write.format("noop").mode("overwrite").save()
+            good.append(name)
+        except Exception as exc:
+            if not _undecodable(exc):
+                raise
+            bad.append((name, "unreadable file: " + str(exc).strip()))
+    rows = stamp_rows(reader(good), loadable) if good else spark.createDataFrame([], RAW_SCHEMA)
+    found = spark.createDataFrame(bad, "file_name string, error_message string")
+    return write_batch(rows, raw_path, batch_name), errors.unionByName(found)
+
+
+def _undecodable(exc: BaseException | None) -> bool:
+    """Whether an error, or one that caused it, says that a file can't be decoded."""
+    while exc:
+        if any(text in str(exc) for text in UNREADABLE):
+            return True
+        exc = getattr(exc, "cause", None) or exc.__cause__
+    return False
 
 
 def earliest_snapshot(listing: DataFrame, landed: DataFrame) -> DataFrame:
@@ -200,16 +234,10 @@ def bootstrap(
     registry = reg.open_registry(spark, registry_path)
     filled = backfill(districts, "iso_code", ISO_CODE)
     filled.write.mode("ignore").parquet(districts_path)
-    if not _exists(spark, f"{raw_path}/batch=bootstrap"):
+    if not _loads(spark, raw_path):
         first = earliest_snapshot(listing, landed)
         registered = reg.register(registry, first, now)
         write_batch(add_lineage(landed.join(first, "file_name", "left_semi"), now), raw_path, "bootstrap")
         loaded = read_batches(spark, raw_path)
         reg.save_registry(spark, reg.reconcile(registered, loaded, now), registry_path)
     return spark.read.schema(filled.schema).parquet(districts_path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from dockline.sources.tables import stored_files
-
-    return bool(stored_files(spark, path, RAW_SCHEMA))

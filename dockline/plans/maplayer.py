@@ -3,8 +3,8 @@
 Everything is computed per row in the JVM; the colour scale needs the global
 minimum and maximum density, one small aggregate whose two values are applied
 as literals. Features are written as GeoJSON lines (one Feature per line), which any
-number of tasks can write in parallel; a single FeatureCollection document is
-also assembled when the layer is small enough to hold in one task.
+number of tasks can write in parallel; one FeatureCollection document is written
+as ordered text parts, whatever the layer's size.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from dockline.functions import geo
 from dockline.functions.scalar import shortest_text
 
 BINS = 6
-# Upper bound on the features put into a single FeatureCollection document.
-COLLECTION_LIMIT = 10_000
 
 
 def feature(geom: str, properties: Sequence[str]) -> F.Column:
@@ -97,20 +95,17 @@ def write_feature_lines(features: DataFrame, path: str, column: str = "feature")
     features.select(column).write.mode("overwrite").text(path)
 
 
-def feature_collection(features: DataFrame, column: str = "feature", limit: int = COLLECTION_LIMIT) -> DataFrame:
-    """A single FeatureCollection document (one row) for a small layer.
+def collection_lines(features: DataFrame, key: str, column: str = "feature") -> DataFrame:
+    """The lines of one FeatureCollection document, in order of ``key`` (unique and not null).
 
-    The layer is bounded first: beyond ``limit`` features a single document
-    would have to be built in one task, so it is refused and the GeoJSON-lines
-    output is the way to go.
+    Written as text, the parts joined in the order of their names are the
+    document; a small layer gives a single part.
     """
-    n = features.count()
-    if n > limit:
-        raise ValueError(f"{n} features exceed the single-document limit of {limit}; write GeoJSON lines instead")
-    return features.agg(
-        F.concat(
-            F.lit('{"type":"FeatureCollection","features":['),
-            F.array_join(F.collect_list(F.col(column)), ","),
-            F.lit("]}"),
-        ).alias("collection")
+    least = features.agg(F.min(key)).first()[0]
+    comma = F.when(F.col(key) == F.lit(least), F.lit("")).otherwise(F.lit(","))
+    ends = features.sparkSession.createDataFrame(
+        [(0, '{"type":"FeatureCollection","features":['), (2, "]}")], "place int, line string"
     )
+    body = features.select(F.lit(1).alias("place"), F.concat(comma, column).alias("line"), F.col(key).alias("key"))
+    rows = body.unionByName(ends, allowMissingColumns=True)
+    return rows.orderBy("place", "key").select("line")

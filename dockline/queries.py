@@ -661,7 +661,7 @@ def map_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     density = tables.materialize(Build(spark, data_dir).density, f"{root}/density")
     layer = tables.materialize(maplayer.map_layer(density), f"{root}/layer")
     maplayer.write_feature_lines(layer, f"{root}/features")
-    maplayer.feature_collection(layer).write.mode("overwrite").text(f"{root}/collection")
+    maplayer.collection_lines(layer, "arrondissement_id").write.mode("overwrite").text(f"{root}/collection")
     return layer
 
 

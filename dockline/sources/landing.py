@@ -47,7 +47,10 @@ def read_landed(spark: SparkSession, landing: str, names: list[str] | None = Non
 
 
 def list_landing(spark: SparkSession, landing: str, pattern: str = "*.parquet") -> DataFrame:
-    """One row per stored file: ``path, modification_time, length, footer_columns, footer_rows``.
+    """One row per landed snapshot: ``path, modification_time, length, footer_columns, footer_rows``.
+
+    A snapshot that :func:`land` stored as part files in a folder of its name is
+    listed under that name, with the sums of its parts.
 
     Footer fields are null when the footer cannot be read (a corrupt or
     truncated file).
@@ -59,4 +62,12 @@ def list_landing(spark: SparkSession, landing: str, pattern: str = "*.parquet")
         .load(landing)
         .select("path", F.col("modificationTime").alias("modification_time"), "length")
     )
-    return files.mapInPandas(read_footers, LISTING_SCHEMA)
+    parts = files.mapInPandas(read_footers, LISTING_SCHEMA)
+    snapshot = F.regexp_replace("path", f"/{NAME_PARTITION}=([^/]+)/[^/]+$", "/$1")
+    readable = F.count("footer_columns") == F.count("*")
+    return parts.groupBy(snapshot.alias("path")).agg(
+        F.max("modification_time").alias("modification_time"),
+        F.sum("length").alias("length"),
+        F.when(readable, F.min("footer_columns")).alias("footer_columns"),
+        F.when(readable, F.sum("footer_rows")).alias("footer_rows"),
+    )

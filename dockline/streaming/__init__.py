@@ -83,11 +83,12 @@ class StatusStream:
         self.cutoff = cutoff
 
     def _stream(self) -> DataFrame:
+        """The rows of the table's files; a table that is one file is picked out of its folder."""
         folder, _, name = self.source.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(RAW_SCHEMA)
-        if name.endswith(".parquet"):
-            reader = reader.option("pathGlobFilter", name)
-            return reader.parquet(folder)
+        first = self.spark.read.format("binaryFile").load(self.source).select("path").first()
+        if first and first["path"].endswith(f"/{name}"):
+            return reader.option("pathGlobFilter", name).parquet(folder)
         return reader.parquet(self.source)
 
     def run(self) -> None:

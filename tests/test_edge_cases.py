@@ -260,3 +260,16 @@ def test_register_leaves_known_names_alone(spark):
     assert out["b.parquet"]["process_status"] == "PENDING" and out["b.parquet"]["error_message"] == ""
     twice = reg.register(reg.register(registry, names, "2026-10-25 21:00:00"), names, "2026-10-25 22:00:00")
     assert twice.count() == 2
+
+
+def test_an_hour_both_empty_and_full_fails_once(spark, monkeypatch):
+    from dockline.plans import analytics
+
+    slots = spark.createDataFrame(
+        [("s", 0, 0), ("s", 0, 5), ("s", 3, 0), ("s", 2, 2), ("s", None, 0)],
+        "station_code string, numbikesavailable long, numdocksavailable long",
+    )
+    pairs = spark.createDataFrame([("s", 1, "one")], "station_code string, arrondissement_id long, arrondissement_name string")
+    monkeypatch.setattr(analytics, "status_grid", lambda *_: slots)
+    row = analytics.district_service_failures(None, pairs, None).first()
+    assert (row["station_hours"], row["empty_hours"], row["full_hours"], row["failure_share"]) == (4, 2, 2, 0.75)

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from dockline import queries as Q
+from dockline.plans.maplayer import collection_lines
 
 
 def _coords(geom):
@@ -52,7 +53,15 @@ def test_map_layer_lines_and_collection(spark, sf_mid):
     latest = sorted(glob.glob(f"{root}/map_layer_export-*"), key=lambda p: __import__("os").path.getmtime(p))[-1]
     lines = [json.loads(line) for part in glob.glob(f"{latest}/features/part-*") for line in open(part)]
     assert len(lines) == len(rows)
-    docs = [json.loads(line) for part in glob.glob(f"{latest}/collection/part-*") for line in open(part) if line.strip()]
-    assert len(docs) == 1 and docs[0]["type"] == "FeatureCollection" and len(docs[0]["features"]) == len(rows)
+    doc = json.loads("".join(open(part).read() for part in sorted(glob.glob(f"{latest}/collection/part-*"))))
+    assert doc["type"] == "FeatureCollection" and len(doc["features"]) == len(rows)
     classes = [r["density_class"] for r in rows if r["density_class"] is not None]
     assert min(classes) >= 1 and max(classes) == 6
+
+
+def test_large_collection_is_one_document_in_parts(spark, scratch):
+    features = spark.range(12_000).selectExpr("id", "concat('{\"id\":', id, '}') AS feature").repartition(5)
+    collection_lines(features, "id").write.text(f"{scratch}/collection")
+    parts = sorted(glob.glob(f"{scratch}/collection/part-*"))
+    doc = json.loads("".join(open(part).read() for part in parts))
+    assert [f["id"] for f in doc["features"]] == list(range(12_000))

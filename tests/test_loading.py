@@ -12,7 +12,7 @@ from dockline.plans import quality as qa
 from dockline.plans import registry as reg
 from dockline.schemas import FEED_COLUMNS, RAW_SCHEMA
 from dockline.sources import tables
-from dockline.sources.landing import list_landing, read_landed
+from dockline.sources.landing import land, list_landing, read_landed
 
 
 def _feed_table(n, drop=None, extra=False, code="s"):
@@ -168,3 +168,19 @@ def test_a_file_with_a_sound_footer_but_bad_data_is_isolated(spark, scratch):
     states = {r["file_name"]: (r["process_status"], r["error_message"]) for r in result.registry.collect()}
     assert states["good.parquet"][0] == "PROCESSED"
     assert states["bad.parquet"][0] == "FAILED" and states["bad.parquet"][1].startswith("unreadable file")
+
+
+def test_landed_snapshots_are_listed_and_loaded(spark, sf_small, scratch):
+    pending = spark.read.parquet(f"{sf_small}/pending_snapshots.parquet")
+    landing = f"{scratch}/landing"
+    land(pending, landing)
+    listing = list_landing(spark, landing)
+    names = {r[0] for r in pending.select("file_name").distinct().collect()}
+    assert {os.path.basename(r["path"]) for r in listing.collect()} == names
+    reg.open_registry(spark, f"{scratch}/registry")
+    result = ingest.hourly_load(
+        spark, f"{scratch}/registry", listing, None, spark.createDataFrame([], RAW_SCHEMA), f"{scratch}/raw",
+        "2026-10-25 21:00:00", reader=lambda names: read_landed(spark, landing, names),
+    )
+    assert result.rows.count() == pending.count()
+    assert {r["process_status"] for r in result.registry.collect()} == {"PROCESSED"}

@@ -33,3 +33,14 @@ def test_late_barring_row_and_restart(spark, scratch):
     # a restart from the checkpoints with nothing new changes nothing
     StatusStream(spark, source, root).run()
     assert sorted((r["station_code"], r["update_time"]) for r in StatusStream(spark, source, root).result().collect()) == after
+
+
+def test_status_stream_reads_a_table_of_many_files(spark, sf_small, scratch):
+    one = f"{sf_small}/station_snapshots.parquet"
+    spark.read.parquet(one).repartition(4).write.parquet(f"{scratch}/station_snapshots.parquet")
+    results = []
+    for source, root in ((one, "one"), (f"{scratch}/station_snapshots.parquet", "many")):
+        job = StatusStream(spark, source, f"{scratch}/{root}")
+        job.run()
+        results.append(sorted(job.result().collect(), key=repr))
+    assert results[0] and results[0] == results[1]

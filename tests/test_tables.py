@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockline import queries as Q
 from dockline.functions.timegrid import trailing_grid
+from dockline.operators.merge import upsert
 from dockline.plans import ingest
 from dockline.plans import models as m
 from dockline.plans import registry as reg
@@ -148,3 +150,27 @@ def test_day_range_search_finds_old_observations(spark, scratch):
     assert out[("recent", 20, 24)] == 1 and out[("recent", 5, 25)] == 9
     assert out[("week", 20, 24)] == 2 and out[("old", 20, 25)] == 3
     assert out[("none", 20, 24)] is None
+
+
+def test_hourly_ingest_retry_at_the_same_instant(spark, sf_mid, scratch):
+    """A scheduler retries with the same load time: after success, and after a stop before the registry update."""
+    t = Q.Inputs(spark, sf_mid)
+    registry_path, raw_path = f"{scratch}/registry", f"{scratch}/raw"
+    tables.write_version(t.file_registry, registry_path, 1)
+
+    def load():
+        raw = t.station_snapshots.unionByName(ingest.read_batches(spark, raw_path))
+        return ingest.hourly_load(spark, registry_path, t.landing_files, t.pending_snapshots, raw, raw_path, Q.NOW)
+
+    states = sorted(load().registry.collect())
+    rows = sorted(ingest.read_batches(spark, raw_path).collect(), key=repr)
+    assert rows and load().rows.count() == 0
+    tables.write_version(t.file_registry, registry_path, 99)  # as it was before the load
+    assert sorted(load().registry.collect()) == states
+    assert sorted(ingest.read_batches(spark, raw_path).collect(), key=repr) == rows
+
+
+def test_merge_conflict_fails_a_count_too(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2)], "k string, v long")
+    with pytest.raises(Exception, match="conflicting source rows"):
+        upsert(rows.limit(0), rows, ["k"]).count()
