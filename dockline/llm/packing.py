@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -28,6 +29,7 @@ END = 0
 PACKED = 100_000
 #: How byte-level vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BEFORE_BLANK = re.compile(r" (?!\S)")
 #: Words whose ids a task remembers.
 REMEMBERED = 200_000
 
@@ -55,8 +57,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; a single space always starts a new word, so words can be encoded one by one."""
-        if "  " in text:
+        """Ids of a text; a space before anything but white space starts a new word, so words can be encoded one by one."""
+        if BEFORE_BLANK.search(text):
             return np.array(self.plain(text), "<u4")
         first, *words = text.split(" ")
         return np.fromiter(chain(self.plain(first), chain.from_iterable(map(self.__getitem__, words))), "<u4")
