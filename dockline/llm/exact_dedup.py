@@ -12,10 +12,12 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockline.llm.common import read_documents, stored
 
@@ -132,8 +134,8 @@ def owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     )
 
 
-@F.pandas_udf("binary")
-def text_digest(texts):
+@F.pandas_udf(T.BinaryType())
+def text_digest(texts: pd.Series) -> pd.Series:
     """SHA-256 of each text as the owners see it."""
     return texts.map(lambda t: hashlib.sha256(one_space(t)).digest())
 

@@ -12,11 +12,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockline.llm.common import read_documents, stored
 
 WINDOW = 8
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_doubled long"
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_doubled"]
 #: Figures that the rules judge, with the least distance from the quartiles that counts as odd.
 FIGURES = {
     "word_length": ("word_chars / n_words", 2.0),
@@ -64,10 +65,10 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-@F.pandas_udf(COUNTS)
+@F.pandas_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
 def text_counts(texts: pd.Series) -> pd.DataFrame:
     rows = [count_text(t) if t else (0,) * 6 for t in texts]
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in COUNTS.split(", ")])
+    return pd.DataFrame(rows, columns=COUNTS)
 
 
 def limits(rows: DataFrame, by: tuple[str, str]) -> DataFrame:
