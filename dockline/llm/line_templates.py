@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm.common import read_documents
+from dockline.llm.common import read_documents, stored
 
 #: Leading words that a template never generalises.
 LEADING = 3
@@ -44,13 +44,15 @@ def drop_recurring_lines(
     """
     body = F.col(f"`{text}`")
     marks = F.xxhash64(body)
-    plain = F.regexp_replace(F.translate(body, "\t\x0b\x0c\r", "    "), VARIABLE, "0")
-    lines = (
+    plain = F.translate(body, "\t\x0b\x0c\r", "    ")
+    plain = F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, VARIABLE, "0")).otherwise(plain)
+    lines = stored(
         docs.where(body.isNotNull() & F.col(f"`{doc_id}`").isNotNull())
         .select(F.col(f"`{doc_id}`").alias("id"), marks.alias("mark"), F.posexplode(F.split(plain, "\n")).alias("line", "words"))
         .withColumn("words", F.split(F.trim("words"), " +"))
         .where(F.size("words") >= min_words)
-        .select("id", "mark", "line", F.explode(templates(F.col("words"))).alias("template"))
+        .select("id", "mark", "line", F.explode(templates(F.col("words"))).alias("template")),
+        "lines",
     )
     recurring = (
         lines.groupBy("template", "id").agg(F.lit(1).alias("one"))
@@ -65,10 +67,9 @@ def drop_recurring_lines(
     )
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{doc_id}`").alias("id"), marks.alias("mark"))
     body = F.col(f"row.`{text}`")
-    all_lines = F.split(body, "\n")
     gone = F.coalesce("gone", F.array().cast("array<int>"))
-    kept = F.filter(all_lines, lambda _, i: ~F.array_contains(gone, i))
-    new = {"n_lines": F.coalesce(F.size(all_lines), F.lit(0)), "n_dropped": F.size(gone)}
+    kept = F.filter(F.split(body, "\n"), lambda _, i: ~F.array_contains(gone, i))
+    new = {"n_lines": F.regexp_count(body, F.lit("\n")) + 1, "n_dropped": F.size(gone)}
     same = [F.col(f"row.`{c}`") for c in docs.columns if c != text and c.lower() not in new]
     cleaned = F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(body)
     return rows.join(dropped, ["id", "mark"], "left").select(
