@@ -33,7 +33,7 @@ class Slots(dict):
         self.slots = size
 
     def __missing__(self, x: str) -> int:
-        if len(self) >= 200_000:
+        if len(self) >= 60_000:
             self.clear()
         at = self[x] = zlib.crc32(x.encode("utf-8", "surrogatepass")) % self.slots
         return at

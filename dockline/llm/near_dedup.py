@@ -35,7 +35,7 @@ class WordHashes(dict):
     """Hashes of words, remembered as most recur."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 60_000:
             self.clear()
         h = self[word] = xxhash.xxh3_64_intdigest(word)
         return h

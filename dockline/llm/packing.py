@@ -31,7 +31,7 @@ PACKED = 100_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BEFORE_BLANK = re.compile(r" (?!\S)")
 #: Words whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 80_000
 
 
 class Encoder(dict):
