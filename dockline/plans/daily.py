@@ -2,7 +2,8 @@
 
 Storage under one root folder:
 
-- ``known_stations``: admitted codes, a versioned table (a run adds codes).
+- ``known_stations``: all codes admitted so far, a versioned table (a run adds codes).
+- ``admitted_stations``: the codes that the raw rows admit now, replaced as a whole.
 - ``station_status``: availability history, partitioned by day of
   ``update_time``; a run appends rows newer than the high-water mark and
   rewrites only the days it touches.
@@ -19,13 +20,12 @@ row groups that are entirely older.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.functions.timegrid import trailing_grid
-from dockline.operators.asof import fill_grid, newest_at_or_before, within_grid
 from dockline.operators.relational import restrict
 from dockline.plans import models as m
 from dockline.plans import quality as qa
@@ -79,91 +79,38 @@ def update_status(spark: SparkSession, build, codes: DataFrame, path: str, stagi
     return tables.merge_days(spark, path, fresh, STATUS_KEYS, "update_time", STATUS_SCHEMA, staging_root)
 
 
-SEED_LOOKBACK_DAYS = (1, 7, 31)
-
-
-def hourly_from_status_table(
-    spark: SparkSession, status_path: str, pairs: DataFrame, grid, staging_root: str, lookback_days=SEED_LOOKBACK_DAYS
-) -> DataFrame:
-    """The hourly grid from the day-partitioned status table, reading as few days as possible.
-
-    Slot 0 needs each station's newest observation at or before the grid's
-    start, however old. Instead of scanning the whole history, the day
-    partitions are searched backwards in widening, disjoint ranges (the last
-    day, then up to a week, a month, then everything older), each time only
-    for stations not found yet; the search stops when every station has its
-    observation. Each range's result is staged (a few rows per station), so the
-    plan never grows. The rows inside the grid come from the grid's own days.
-    The result equals :func:`dockline.plans.models.status_hourly` over the whole table.
-    """
-    status = tables.read_by_day(spark, status_path, STATUS_SCHEMA, keep_day=True)
-    keys = pairs.select("station_code").distinct()
-    start_day = grid.start.date()
-    day = F.col(tables.DAY)
-    run = f"{staging_root.rstrip('/')}/_seed-{uuid.uuid4().hex[:12]}"
-    found_paths: list[str] = []
-    upper = start_day
-    bounds = [start_day - timedelta(days=d) for d in lookback_days] + [None]
-    for i, lower in enumerate(bounds):
-        remaining = keys
-        for p in found_paths:
-            remaining = remaining.join(spark.read.parquet(p).select("station_code"), "station_code", "left_anti")
-        if found_paths and remaining.limit(1).count() == 0:
-            break
-        in_range = day <= F.lit(upper) if lower is None else (day <= F.lit(upper)) & (day > F.lit(lower))
-        rows = status.where(in_range).join(remaining, "station_code", "left_semi")
-        seed = newest_at_or_before(rows, "station_code", "update_time", m.STATUS_VALUES, grid.start)
-        path = f"{run}/range={i}"
-        seed.write.mode("overwrite").parquet(path)
-        found_paths.append(path)
-        if lower is None:
-            break
-        upper = lower
-    seeds = spark.read.parquet(*found_paths)
-    inside = within_grid(status.where(day >= F.lit(start_day)), "station_code", "update_time", m.STATUS_VALUES, grid)
-    slots = fill_grid(keys, seeds.unionByName(inside), "station_code", m.STATUS_VALUES, grid)
-    return m.attach_station(slots, pairs)
-
-
 def update_hourly(
-    spark: SparkSession,
-    build,
-    pairs: DataFrame,
-    path: str,
-    staging_root: str,
-    seed: bool = False,
-    status: DataFrame | None = None,
-    status_path: str | None = None,
+    spark: SparkSession, build, pairs: DataFrame, path: str, staging_root: str, seed: bool = False, status: DataFrame | None = None
 ) -> DataFrame:
     """Recompute the daily grid's slots and merge them on (station, hour) into the stored hourly table.
 
-    With ``status_path`` (the stored day-partitioned status table) the grid is
-    built from as few day partitions as possible; otherwise from ``status``
-    (or the build's full status history).
+    The slots come from the raw rows of admitted stations (``status``, by default
+    the build's), not from the stored status table: that one lacks the rows which
+    a station had before it was admitted.
     """
     if seed:
         tables.write_by_day(build.t.hourly_history, path, "normalized_time")
-    grid = trailing_grid(build.as_of)
-    if status_path is not None:
-        fresh = hourly_from_status_table(spark, status_path, pairs, grid, staging_root)
-    else:
-        fresh = m.status_hourly(build.status if status is None else status, pairs, grid)
+    fresh = m.status_hourly(build.status if status is None else status, pairs, trailing_grid(build.as_of))
     return tables.merge_days(spark, path, fresh, HOURLY_KEYS, "normalized_time", HOURLY_SCHEMA, staging_root)
 
 
 def daily_build(spark: SparkSession, build, root: str) -> DataFrame:
     """Build every table in order, then run the five declared checks over what was stored.
 
-    The stored state of the last run (admitted codes, status and hourly tables)
-    is seeded from the build's inputs.
+    The stored state of the last run (known codes, status and hourly tables)
+    is seeded from the build's inputs. Attributes, pairs and the grid cover the
+    stations that the raw rows admit now, which are stored once for all of them;
+    ``known_stations`` also keeps those admitted by earlier runs.
     """
     root = root.rstrip("/")
     codes = update_codes(spark, build, f"{root}/known_stations", seed=True)
-    info = tables.materialize(m.station_info(build.raw, codes), f"{root}/station_info")
+    admitted = tables.materialize(build.codes, f"{root}/admitted_stations")
+    info = tables.materialize(m.station_info(build.raw, admitted), f"{root}/station_info")
     status = update_status(spark, build, codes, f"{root}/station_status", root, seed=True)
     districts = tables.materialize(m.district_info(build.t.districts), f"{root}/district_info")
-    pairs = tables.materialize(m.station_district(codes, info, districts), f"{root}/station_district")
+    pairs = tables.materialize(m.station_district(admitted, info, districts), f"{root}/station_district")
     counts = tables.materialize(m.station_counts(pairs), f"{root}/district_counts")
     tables.materialize(m.station_density(counts, districts), f"{root}/district_density")
-    update_hourly(spark, build, pairs, f"{root}/station_status_hourly", root, seed=True, status_path=f"{root}/station_status")
+    observed = m.station_status(build.raw, admitted)
+    update_hourly(spark, build, pairs, f"{root}/station_status_hourly", root, seed=True, status=observed)
     return qa.run_checks(codes, status, info, districts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockline import queries as Q
 from dockline.functions.timegrid import trailing_grid
 from dockline.operators.merge import upsert
-from dockline.plans import ingest
+from dockline.plans import daily, ingest
 from dockline.plans import models as m
 from dockline.plans import registry as reg
 from dockline.schemas import HOURLY_SCHEMA, REGISTRY_SCHEMA, STATUS_SCHEMA
@@ -116,40 +116,21 @@ def test_hourly_ingest_rerun_appends_nothing(spark, sf_mid, scratch):
     assert first.registry.where(F.col("process_status") == "FAILED").where(F.col("error_message") == "").count() == 0
 
 
-def test_day_range_search_equals_full_history(spark, sf_mid, scratch):
-    from dockline.plans.daily import hourly_from_status_table
-
-    b = Q.Build(spark, sf_mid)
-    path = f"{scratch}/status"
-    tables.write_by_day(b.status, path, "update_time")
-    grid = trailing_grid(Q.AS_OF)
-    stored = tables.read_by_day(spark, path, STATUS_SCHEMA)
-    full = sorted(m.status_hourly(stored, b.pairs, grid).collect())
-    searched = sorted(hourly_from_status_table(spark, path, b.pairs, grid, scratch).collect())
-    assert full == searched and len(full) > 0
-
-
-def test_day_range_search_finds_old_observations(spark, scratch):
-    from dockline.plans.daily import hourly_from_status_table
-
-    path = f"{scratch}/status"
-    rows = [
-        ("recent", 1, "2026-10-24 10:00:00"),
-        ("week", 2, "2026-10-21 10:00:00"),
-        ("old", 3, "2026-09-14 10:00:00"),
-        ("old", 4, "2026-09-13 10:00:00"),
-        ("recent", 9, "2026-10-25 05:00:00"),
-    ]
-    tables.write_by_day(_status(spark, rows), path, "update_time")
-    pairs = spark.createDataFrame(
-        [(c, "n", "loc", 1, "d", 1.0) for c in ("recent", "week", "old", "none")],
-        "station_code string, station_name string, location string, arrondissement_id long, arrondissement_name string, surface_km2 double",
-    )
-    grid = trailing_grid("2026-10-25 20:30:00")
-    out = {(r["station_code"], r["normalized_time"].hour, r["normalized_time"].day): r["numbikesavailable"] for r in hourly_from_status_table(spark, path, pairs, grid, scratch).collect()}
-    assert out[("recent", 20, 24)] == 1 and out[("recent", 5, 25)] == 9
-    assert out[("week", 20, 24)] == 2 and out[("old", 20, 25)] == 3
-    assert out[("none", 20, 24)] is None
+def test_daily_build_stores_what_the_single_jobs_return(spark, sf_mid, scratch):
+    daily.daily_build(spark, Q.Build(spark, sf_mid), scratch)
+    jobs = {
+        "station_info": Q.station_info,
+        "district_info": Q.district_info,
+        "station_district": Q.station_district,
+        "district_counts": Q.district_station_counts,
+        "district_density": Q.district_station_density,
+        "station_status": Q.station_status_incremental,
+        "station_status_hourly": Q.station_status_hourly_upsert,
+    }
+    for table, job in jobs.items():
+        expected = job(spark, sf_mid)
+        stored = spark.read.parquet(f"{scratch}/{table}").select(*expected.columns)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect())), table
 
 
 def test_hourly_ingest_retry_at_the_same_instant(spark, sf_mid, scratch):
