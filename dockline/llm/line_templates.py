@@ -9,7 +9,7 @@ document only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.llm.common import read_documents, stored
@@ -19,16 +19,22 @@ LEADING = 3
 PARTS = 4
 #: A word with a digit: a number, date, address, link or identifier.
 VARIABLE = r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+"
+#: White space within a line that isn't one plain space.
+WIDE = r"[ \t\x0b\x0c\r]{2,}+|[\t\x0b\x0c\r]"
 
 
-def templates(words: Column) -> Column:
-    """The hashes of a line's templates, each with another quarter left open."""
-    n = F.size(words)
-    rest = n - LEADING
-    start = lambda i: F.lit(LEADING + 1) + F.floor(rest * i / PARTS).cast("int")
-    parts = [F.xxhash64(F.slice(words, start(i), start(i + 1) - start(i))) for i in range(PARTS)]
-    lead = F.xxhash64(n, F.slice(words, 1, LEADING))
-    return F.array(*[F.xxhash64(lead, F.lit(i), *[p for j, p in enumerate(parts) if j != i]) for i in range(PARTS)])
+def with_templates(lines: DataFrame) -> DataFrame:
+    """Add the hashes of each line's ``templates``, each with another quarter of its ``words`` left open.
+
+    The hashes of lead and quarters are columns of their own: put together, the
+    expressions fill a method that is too large for the JVM to compile.
+    """
+    n = F.size("words")
+    start = lambda i: F.lit(LEADING + 1) + F.floor((n - LEADING) * i / PARTS).cast("int")
+    quarters = {f"part{i}": F.xxhash64(F.slice("words", start(i), start(i + 1) - start(i))) for i in range(PARTS)}
+    hashed = lines.withColumns({"lead": F.xxhash64(n, F.slice("words", 1, LEADING)), **quarters})
+    each = [F.xxhash64("lead", F.lit(i), *[q for q in quarters if q != f"part{i}"]) for i in range(PARTS)]
+    return hashed.withColumn("templates", F.when(F.col("words").isNotNull(), F.array(*each))).drop("lead", *quarters)
 
 
 def drop_recurring_lines(
@@ -44,24 +50,34 @@ def drop_recurring_lines(
     """
     body = F.col(f"`{text}`")
     marks = F.xxhash64(body)
-    plain = F.translate(body, "\t\x0b\x0c\r", "    ")
-    plain = F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, VARIABLE, "0")).otherwise(plain)
+    plain = F.when(F.col("lines").rlike("[0-9]"), F.regexp_replace("lines", VARIABLE, "0")).otherwise(F.col("lines"))
+    long_enough = F.when(F.size("words") >= min_words, F.col("words"))
+    # Each step is a finished column, and the generators are outer ones: Spark would otherwise
+    # compute their argument again in a filter for empty arrays.
     lines = stored(
         docs.where(body.isNotNull() & F.col(f"`{doc_id}`").isNotNull())
-        .select(F.col(f"`{doc_id}`").alias("id"), marks.alias("mark"), F.posexplode(F.split(plain, "\n")).alias("line", "words"))
-        .withColumn("words", F.split(F.trim("words"), " +"))
-        .where(F.size("words") >= min_words)
-        .select("id", "mark", "line", F.explode(templates(F.col("words"))).alias("template")),
+        .select(F.col(f"`{doc_id}`").alias("id"), marks.alias("mark"), F.regexp_replace(body, WIDE, " ").alias("lines"))
+        .withColumn("lines", F.split(plain, "\n"))
+        .select("id", "mark", F.posexplode_outer("lines").alias("line", "words"))
+        .withColumn("words", F.split(F.trim("words"), " "))
+        .withColumn("words", long_enough)
+        .transform(with_templates)
+        .select("id", "mark", "line", F.explode_outer("templates").alias("template"))
+        .where(F.col("template").isNotNull()),
         "lines",
     )
+    # Most templates occur in one document only; one aggregate tells, and the exact count is left to the others.
+    shared = lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    shared = shared.where((F.col("first") < F.col("last")) & (F.col("n") >= min_docs)).select("template", "first")
+    found = stored(lines.join(shared.hint("shuffle_hash"), "template"), "shared-lines")
     recurring = (
-        lines.groupBy("template", "id").agg(F.lit(1).alias("one"))
-        .groupBy("template").agg(F.count("*").alias("n_docs"), F.min("id").alias("first"))
+        found.groupBy("template", "id").agg(F.lit(1).alias("one"))
+        .groupBy("template").agg(F.count("*").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
     )
     dropped = (
-        lines.join(recurring, "template")
-        .where(F.col("first") < F.col("id"))
+        found.where(F.col("first") < F.col("id"))
+        .join(recurring, "template", "left_semi")
         .groupBy("id", "mark")
         .agg(F.collect_set("line").alias("gone"))
     )
