@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -124,14 +125,18 @@ def pack(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(vocabulary).encode
         for b in batches:
-            out = []
-            for i, t in zip(b["id"], b["text"], strict=True):
-                ids = np.append(encode(t or ""), np.uint32(END)).astype("<u4")
-                out += [(i, s, min(length, len(ids) - s), zlib.crc32(ids[s : s + length].tobytes()), len(ids)) for s in range(0, len(ids), length)]
-            yield pd.DataFrame(out, columns=["id", "start", "length", "ids_crc32", "doc_tokens"])
+            row, out = [], []
+            for r, t in enumerate(b.column(1)):  # one text at a time: a batch of them can be large
+                ids = np.append(encode(t.as_py() or ""), np.uint32(END)).astype("<u4")
+                starts = range(0, len(ids), length)
+                row += [r] * len(starts)
+                out += [(s, min(length, len(ids) - s), zlib.crc32(ids[s : s + length].tobytes()), len(ids)) for s in starts]
+            columns = np.array(out, np.int64).reshape(-1, 4).T
+            names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
+            yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(row, pa.int64())), *map(pa.array, columns)], names)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if pieces := list(batches):
@@ -141,7 +146,7 @@ def pack(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "
 
     shape = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
     rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    pieces = stored(rows.mapInPandas(cut, shape), "pieces")
+    pieces = stored(rows.mapInArrow(cut, shape), "pieces")
     full = pieces.where(F.col("length") == length)
     rest = pieces.where(F.col("length") < length)
     packed = rest.repartition(1 + rest.count() // PACKED).mapInPandas(fill, f"{shape}, sequence_id long, offset long")
