@@ -712,3 +712,61 @@ SELECT arrondissement_id, arrondissement_name, sum(hours) AS station_hours, sum(
        max(CASE WHEN rn = 1 THEN station_code END) AS worst_station
 FROM ranked GROUP BY arrondissement_id, arrondissement_name""",
 )
+
+
+STATION_LIFECYCLE = """WITH kept AS (
+  SELECT stationcode, ingest_time, date_trunc('hour', ingest_time) AS hour FROM station_snapshots
+  QUALIFY ingest_time = min(ingest_time) OVER (PARTITION BY file_name)
+), hours AS (SELECT DISTINCT hour FROM kept),
+spans AS (
+  SELECT stationcode, min(ingest_time) AS first_load, max(ingest_time) AS last_load, count(DISTINCT hour) AS present
+  FROM kept GROUP BY stationcode
+)
+SELECT stationcode AS station_code, first_load, last_load,
+       (SELECT count(*) FROM hours WHERE hour BETWEEN date_trunc('hour', first_load) AND last_load) - present AS missing_hours,
+       (SELECT count(*) FROM hours WHERE hour > last_load) AS hours_since_last
+FROM spans"""
+
+REGISTRY_BACKLOG = f"""WITH loads AS (
+  SELECT file_name, min(ingest_time) AS loaded FROM station_snapshots GROUP BY file_name
+), names AS (
+  SELECT r.file_name, min(ingestion_timestamp) AS registered, any_value(loaded) AS loaded,
+         CASE WHEN any_value(loaded) IS NULL AND NOT bool_or(process_status = 'PENDING')
+              THEN coalesce(min(last_updated), min(ingestion_timestamp)) END AS closed,
+         bool_or(process_status = 'FAILED') AS failed
+  FROM file_registry r LEFT JOIN loads l ON l.file_name = r.file_name GROUP BY r.file_name
+), hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(registered)), {GRID_END}, INTERVAL 1 HOUR)) AS run_hour FROM names
+)
+SELECT run_hour,
+       count(*) FILTER (WHERE registered < run_hour + INTERVAL 1 HOUR
+                          AND coalesce(loaded, closed, TIMESTAMPTZ '9999-01-01 00:00:00+00') >= run_hour + INTERVAL 1 HOUR) AS pending_files,
+       count(*) FILTER (WHERE failed AND date_trunc('hour', closed) = run_hour) AS failed_files,
+       count(*) FILTER (WHERE date_trunc('hour', loaded) = run_hour AND loaded >= registered + INTERVAL 1 HOUR) AS late_files
+FROM hours CROSS JOIN names GROUP BY run_hour"""
+
+STATION_TURNOVER = (
+    _with(_ADMITTED)
+    + """, updates AS (
+  SELECT stationcode AS station_code, duedate, numbikesavailable AS bikes
+  FROM station_snapshots SEMI JOIN admitted ON station_code = stationcode
+  WHERE duedate IS NOT NULL AND numbikesavailable IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stationcode, duedate ORDER BY file_name DESC, numbikesavailable DESC) = 1
+), changes AS (
+  SELECT station_code, duedate, bikes - lag(bikes) OVER (PARTITION BY station_code ORDER BY duedate) AS change FROM updates
+)
+SELECT station_code, CAST(duedate AS DATE) AS day, CAST(sum(greatest(-change, 0)) AS BIGINT) AS bikes_taken,
+       CAST(sum(greatest(change, 0)) AS BIGINT) AS bikes_returned
+FROM changes WHERE change IS NOT NULL GROUP BY ALL"""
+)
+
+TYPICAL_WEEK = f"""WITH bikes AS (
+  SELECT stationcode, ingest_time, max(numbikesavailable) AS bikes FROM station_snapshots GROUP BY ALL
+), slots AS (
+  SELECT station_code, timezone('Europe/Paris', normalized_time) AS local, bikes
+  FROM ({ASOF_JOIN}) JOIN bikes ON stationcode = station_code AND ingest_time = last_record_time
+  WHERE bikes IS NOT NULL
+)
+SELECT station_code, CAST(isodow(local) AS INTEGER) AS weekday, CAST(hour(local) AS INTEGER) AS hour,
+       avg(bikes) AS mean_bikes, avg(CAST(bikes = 0 AS INTEGER)) AS empty_share, count(*) AS slots
+FROM slots GROUP BY ALL"""

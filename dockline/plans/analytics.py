@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.scalar import safe_ratio, ts_lit
@@ -157,3 +157,62 @@ def district_service_failures(status: DataFrame, pairs: DataFrame, grid: Grid) -
         F.round(F.try_divide(F.col("_failing").cast("double"), F.col("station_hours").cast("double")), 4).alias("failure_share"),
         "worst_station",
     )
+
+
+def station_turnover(raw: DataFrame, codes: DataFrame) -> DataFrame:
+    """Bikes taken from and returned to each station per day: ``station_code, day, bikes_taken, bikes_returned``.
+
+    Sums the falls and rises of available bikes between successive feed
+    updates; a change counts on the day of the later one. Rows without an
+    update time or a number of bikes are skipped.
+
+    Updates are compared within each station and day; only the first of a day
+    needs the last one of the station's previous day, so a station with very
+    many rows is spread over its days.
+    """
+    rows = raw.select(F.col("stationcode").alias("station_code"), "duedate", "file_name", F.col("numbikesavailable").alias("bikes"))
+    known = rows.where("duedate is not null and bikes is not null").join(codes, "station_code", "left_semi")
+    updates = (
+        known.groupBy("station_code", "duedate")
+        .agg(F.max(F.struct("file_name", "bikes"))["bikes"].alias("bikes"))
+        .withColumn("day", F.to_date("duedate"))
+    )
+    change = F.col("bikes") - F.lag("bikes").over(Window.partitionBy("station_code", "day").orderBy("duedate"))
+    days = (
+        updates.withColumn("change", change)
+        .groupBy("station_code", "day")
+        .agg(
+            F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
+            F.sum(F.greatest(F.col("change"), F.lit(0))).alias("returned"),
+            F.min_by("bikes", "duedate").alias("first"),
+            F.max_by("bikes", "duedate").alias("last"),
+            F.count("change").alias("changes"),
+        )
+        .withColumn("before", F.lag("last").over(Window.partitionBy("station_code").orderBy("day")))
+    )
+    overnight = F.coalesce(F.col("first") - F.col("before"), F.lit(0))
+    return days.where("changes > 0 or before is not null").select(
+        "station_code",
+        "day",
+        (F.col("taken") + F.greatest(-overnight, F.lit(0))).alias("bikes_taken"),
+        (F.col("returned") + F.greatest(overnight, F.lit(0))).alias("bikes_returned"),
+    )
+
+
+def typical_week(hourly: DataFrame, tz: str = "Europe/Paris") -> DataFrame:
+    """Mean available bikes and share of empty hours per station, weekday (1 = Monday) and local hour.
+
+    Hours without a number of bikes don't count. When clocks go back, both hours
+    count as the same one.
+    """
+    local = F.from_utc_timestamp("normalized_time", tz)
+    bikes = F.col("numbikesavailable")
+    return (
+        hourly.where(bikes.isNotNull())
+        .groupBy("station_code", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour"))
+        .agg(
+            F.avg(bikes).alias("mean_bikes"),
+            F.avg((bikes == 0).cast("int")).alias("empty_share"),
+            F.count("*").alias("slots"),
+        )
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.scalar import base_name, ts_lit
@@ -150,3 +150,83 @@ def late_loads(raw: DataFrame, tz: str = "Europe/Paris", min_lag_minutes: float
         .withColumn("lag_minutes", lag)
         .where(F.col("lag_minutes") >= F.lit(min_lag_minutes))
     )
+
+
+def station_lifecycle(raw: DataFrame) -> DataFrame:
+    """Per station: first and last load, hours missing in between and loaded hours since.
+
+    Tells retired stations from feed dropouts. Only the first load of a file
+    counts, and only hours in which anything was loaded, so a loader outage is
+    held against no station. Columns: ``station_code, first_load, last_load,
+    missing_hours, hours_since_last``.
+
+    Loaded hours are numbered once (one row per hour of the span), so gaps are
+    differences of numbers and no station's hours are enumerated.
+    """
+    loads = raw.groupBy("file_name").agg(F.min("ingest_time").alias("loaded"))
+    hours = loads.where("loaded is not null").select(F.date_trunc("hour", "loaded").alias("hour")).distinct()
+    numbered = hours.select("hour", F.row_number().over(Window.orderBy("hour")).alias("number"), F.count("*").over(Window.partitionBy()).alias("all_hours"))
+    first = raw.select("stationcode", "file_name", "ingest_time").join(loads, "file_name").where("ingest_time = loaded")
+    seen = first.groupBy("stationcode", F.date_trunc("hour", "ingest_time").alias("hour")).agg(
+        F.min("ingest_time").alias("first_load"), F.max("ingest_time").alias("last_load")
+    )
+    last = F.max("number")
+    return (
+        seen.join(numbered, "hour")
+        .groupBy(F.col("stationcode").alias("station_code"))
+        .agg(
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+            (last - F.min("number") + 1 - F.count("*")).alias("missing_hours"),
+            (F.max("all_hours") - last).alias("hours_since_last"),
+        )
+    )
+
+
+def registry_backlog(registry: DataFrame, raw: DataFrame, as_of: str | datetime) -> DataFrame:
+    """Per hourly load run: registered files still pending, failed, and loaded late.
+
+    One row for each hour from the first registration to ``as_of``. A file is
+    pending from its registration until it is loaded or its registry entry is
+    closed; it is late if it was loaded an hour or more after registration.
+    Columns: ``run_hour, pending_files, failed_files, late_files``.
+
+    Each file changes the counts in a few hours, and a running total over the
+    hours gives those pending, so files are never paired with hours.
+    """
+    state = F.col("process_status")
+    names = registry.where("file_name is not null and ingestion_timestamp is not null").groupBy("file_name").agg(
+        F.min("ingestion_timestamp").alias("registered"),
+        F.min("last_updated").alias("updated"),
+        (F.count_if(state == "PENDING") > 0).alias("open"),
+        (F.count_if(state == "FAILED") > 0).alias("failed"),
+    )
+    files = names.join(raw.groupBy("file_name").agg(F.min("ingest_time").alias("loaded")), "file_name", "left").withColumn(
+        "closed", F.when(F.col("loaded").isNull() & ~F.col("open"), F.coalesce("updated", "registered"))
+    )
+    gone = F.coalesce("loaded", "closed")
+
+    def change(when: Column, pending: int = 0, failed: int = 0, late: int = 0) -> Column:
+        counts = {"pending": pending, "failed": failed, "late": late}
+        return F.struct(F.date_trunc("hour", when).alias("run_hour"), *[F.lit(n).alias(k) for k, n in counts.items()])
+
+    changes = files.select(
+        F.inline(
+            F.array(
+                change(F.col("registered"), pending=1),
+                change(F.when(gone.isNotNull(), F.greatest(gone, "registered")), pending=-1),
+                change(F.when(F.col("failed"), F.col("closed")), failed=1),
+                change(F.when(F.col("loaded") >= F.col("registered") + F.expr("INTERVAL 1 HOUR"), F.col("loaded")), late=1),
+            )
+        )
+    )
+    totals = changes.groupBy("run_hour").agg(*[F.sum(c).alias(c) for c in ("pending", "failed", "late")])
+    span = names.agg(F.date_trunc("hour", F.min("registered")).alias("lo")).where(F.col("lo") <= ts_lit(as_of))
+    hours = span.select(F.explode(F.sequence("lo", F.date_trunc("hour", ts_lit(as_of)), F.expr("INTERVAL 1 HOUR"))).alias("run_hour"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return hours.join(totals, "run_hour", "left").select(
+        "run_hour",
+        count(F.sum("pending").over(Window.orderBy("run_hour"))).alias("pending_files"),
+        count(F.col("failed")).alias("failed_files"),
+        count(F.col("late")).alias("late_files"),
+    )

@@ -172,25 +172,17 @@ def cross_join_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.select("station_code", F.explode(F.array(*[ts_lit(s) for s in grid.slots()])).alias("normalized_time"))
 
 
-def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole availability history of admitted stations resampled onto an hourly grid.
+def span_grid(raw: DataFrame) -> Grid:
+    """The hours from the first to the last load of the raw table; one hour, for no station, if it is empty."""
+    bounds = raw.agg(F.min("ingest_time").alias("lo"), F.max("ingest_time").alias("hi")).first()
+    lo, hi = (floor_to(bounds[k] or instant(AS_OF)) for k in ("lo", "hi"))
+    return Grid(lo, int((hi - lo).total_seconds() // 3600) + 1)
 
-    The grid spans the hour floors of the first and last load instants of the
-    raw table; these two scalars are computed first.
-    """
+
+def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole availability history of admitted stations resampled onto an hourly grid."""
     b = Build(spark, data_dir)
-    bounds = b.raw.agg(F.min("ingest_time").alias("lo"), F.max("ingest_time").alias("hi")).first()
-    if bounds["lo"] is None:
-        return b.status.select(
-            "station_code",
-            F.col("update_time").alias("normalized_time"),
-            "numbikesavailable",
-            "numdocksavailable",
-            F.col("update_time").alias("last_record_time"),
-        ).limit(0)
-    lo, hi = floor_to(bounds["lo"]), floor_to(bounds["hi"])
-    grid = Grid(lo, int((hi - lo).total_seconds() // 3600) + 1)
-    out = asof_resample(b.codes, b.status, "station_code", "update_time", m.STATUS_VALUES, grid)
+    out = asof_resample(b.codes, b.status, "station_code", "update_time", m.STATUS_VALUES, span_grid(b.raw))
     return out.select("station_code", "normalized_time", "numbikesavailable", "numdocksavailable", "last_record_time")
 
 
@@ -699,3 +691,26 @@ def district_service_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
     end = floor_to(instant(b.as_of))
     return an.district_service_failures(b.status, b.pairs, window_grid(end - timedelta(days=7), end))
+
+
+def station_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when, until when and how steadily is each station in the feed?"""
+    return qa.station_lifecycle(Inputs(spark, data_dir).station_snapshots)
+
+
+def registry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files were pending, failed or late at each hourly load run?"""
+    t = Inputs(spark, data_dir)
+    return qa.registry_backlog(t.file_registry, t.station_snapshots, AS_OF)
+
+
+def station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes were taken from and returned to each station on each day?"""
+    b = Build(spark, data_dir)
+    return an.station_turnover(b.raw, b.codes)
+
+
+def typical_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes does each station usually have, and how often none, by weekday and hour?"""
+    b = Build(spark, data_dir)
+    return an.typical_week(asof_resample(b.codes, b.status, "station_code", "update_time", ["numbikesavailable"], span_grid(b.raw)))
