@@ -23,13 +23,12 @@ def land(df: DataFrame, landing: str, name_col: str = "file_name") -> DataFrame:
     """Write rows to the landing area, one stored snapshot per distinct file name.
 
     Returns the manifest ``file_name, row_count`` (repeats counted). Rows are
-    range-partitioned by (name, station), so a snapshot's rows sit together
-    and an ordinary snapshot is one file, while an unusually large snapshot is
-    split into several files of its folder instead of loading one task.
+    shuffled by name, so an ordinary snapshot is one file, while adaptive
+    execution splits an unusually large one into several files of its folder
+    instead of loading one task.
     """
     rows = df.select(*FEED_COLUMNS, F.col(name_col).alias(NAME_PARTITION))
-    clustered = rows.repartitionByRange(F.col(NAME_PARTITION), F.col("stationcode"))
-    clustered.write.mode("overwrite").partitionBy(NAME_PARTITION).parquet(landing)
+    rows.hint("rebalance", NAME_PARTITION).write.mode("overwrite").partitionBy(NAME_PARTITION).parquet(landing)
     return df.groupBy(F.col(name_col).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -53,22 +53,20 @@ def with_day(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn(DAY, F.to_date(F.col(ts_col)))
 
 
-def cluster_by_day(df: DataFrame, ts_col: str) -> DataFrame:
-    """Range-partition rows by (day, timestamp, the other columns) before a day-partitioned write.
+def cluster_by_day(df: DataFrame) -> DataFrame:
+    """Bring each day's rows together before a day-partitioned write.
 
-    Each task then holds a contiguous run of rows and writes one or two day
-    folders, and since the ranges are cut by sampled row counts, one busy day
-    or one instant holding a large share of all rows (a single big load) is
-    still split over many tasks.
+    Rows are computed once and shuffled by day; adaptive execution then splits a
+    day that is large, such as one with a single big load, over several tasks
+    and joins small ones.
     """
-    rest = [c for c in df.columns if c not in (DAY, ts_col)]
-    return df.repartitionByRange(F.col(DAY), F.col(ts_col), *[F.col(c) for c in rest])
+    return df.hint("rebalance", DAY)
 
 
 def write_by_day(df: DataFrame, path: str, ts_col: str) -> None:
     """Store rows partitioned by day of ``ts_col``, replacing only the days present."""
     (
-        cluster_by_day(with_day(df, ts_col), ts_col)
+        cluster_by_day(with_day(df, ts_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
@@ -115,7 +113,7 @@ def merge_days(
     """
     run = f"{staging_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     src_path, merged_path = f"{run}/source", f"{run}/merged"
-    cluster_by_day(with_day(source.select(*schema.fieldNames()), ts_col), ts_col).write.partitionBy(DAY).parquet(src_path)
+    cluster_by_day(with_day(source.select(*schema.fieldNames()), ts_col)).write.partitionBy(DAY).parquet(src_path)
     days = stored_days(spark, src_path, schema)
     staged_src = read_by_day(spark, src_path, schema, keep_day=True)
     if stored_files(spark, path, _with_day_schema(schema)) and days:
@@ -123,7 +121,7 @@ def merge_days(
     else:
         touched = spark.createDataFrame([], _with_day_schema(schema))
     merged = upsert(touched, staged_src, keys)
-    cluster_by_day(merged, ts_col).write.partitionBy(DAY).parquet(merged_path)
+    cluster_by_day(merged).write.partitionBy(DAY).parquet(merged_path)
     if days:
         (
             read_by_day(spark, merged_path, schema, keep_day=True)

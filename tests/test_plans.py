@@ -7,6 +7,8 @@ from dockline.functions.timegrid import trailing_grid
 from dockline.operators.relational import installed_in
 from dockline.plans import models as m
 from dockline.plans.daily import new_status_rows
+from dockline.session import run_folder
+from dockline.sources import tables
 
 
 def plan(df) -> str:
@@ -50,3 +52,19 @@ def test_resample_has_no_inequality_join(spark, sf_small):
     joins = [line for line in text.splitlines() if "Join" in line]
     assert all("LeftSemi" in line for line in joins)
     assert "Window" in text
+
+
+def test_a_busy_day_is_spread_over_tasks(spark):
+    """Rows of a single day, more than a task should take, are written by several tasks."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        path = run_folder(spark, "busy-day")
+        rows = spark.range(0, 200_000, 1, 8).select("id", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 60).alias("at"))
+        tables.write_by_day(rows, path, "at")
+        stored = spark.read.parquet(path)
+        assert stored.count() == 200_000
+        assert len(stored.inputFiles()) > 1
+    finally:
+        spark.conf.set(size, before)
