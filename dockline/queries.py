@@ -519,13 +519,13 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after appending the landed batch with lineage (no deduplication).
 
-    The batch is stored as its own folder; the raw table is read as the stored
-    raw file together with that folder.
+    The batch is stored as its own folder and read together with the stored raw
+    table.
     """
     t = Inputs(spark, data_dir)
     raw_path = f"{run_folder(spark, 'append_snapshots')}/raw_snapshots"
-    ingest.write_batch(ingest.add_lineage(t.pending_snapshots, NOW), raw_path, "appended")
-    return scan(spark, [table_path(data_dir, "station_snapshots"), f"{raw_path}/batch=appended"], RAW_SCHEMA)
+    batch = ingest.write_batch(ingest.add_lineage(t.pending_snapshots, NOW), raw_path, "appended")
+    return ingest.append_snapshots(t.station_snapshots, batch)
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
