@@ -45,6 +45,14 @@ def test_template_lines_leave_all_but_the_first_document(spark):
 
 def test_targets_are_shared_and_capped():
     got = mixing.targets({"a": 100, "b": 10, "c": 90}, {"a": 1, "b": 2, "c": 3})
+def test_short_lines_recur_whole(spark):
+    every = "All rights reserved.\n\nPage {} of 9\n12"
+    docs = spark.createDataFrame([(i, every.format(i) + ("\nShare" if i else "") + ("\nRead more" if i < 9 else "")) for i in range(12)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert out[0] == every.format(0) + "\nRead more" and out[1] == "\n12\nShare\nRead more"
+    assert all(out[i] == "\n12" + ("\nRead more" if i < 9 else "") for i in range(2, 12))
+
+
     assert got["b"] == 30 and got["a"] == pytest.approx(42.5) and got["c"] == pytest.approx(127.5)
 
 
