@@ -70,7 +70,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ``kind`` counts the patterns of STRONG, then WEAK. Text without a match, an
     empty text and a null text give empty arrays. Rows equal in id and text get
     the same spans. Weak candidates are joined with their complements by cells of
-    the text as wide as the scope, so no pair of parts is ever written out.
+    the text as wide as the scope, so no pair of parts is ever written out. A part
+    is in every cell that it reaches into.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     by_kind = [spans(body, i, *rule[1:]) for i, rule in enumerate(STRONG + WEAK)]
@@ -86,7 +87,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         rows.where(F.size("weak") > 0)
         .where(F.size("strong") + F.size("weak") > 1)
         .select("id", "mark", F.inline(F.concat("strong", "weak")))
-        .withColumn("cell", F.floor(F.col("start") / SCOPE))
+        .withColumn("cell", F.explode(F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE))))
     )
     held = (
         parts.groupBy("id", "mark", "cell", roles[F.col("kind")].alias("role"))

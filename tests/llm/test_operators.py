@@ -78,6 +78,17 @@ def test_weak_parts_count_only_together(spark):
 
 def test_language_on_held_out_sentences(spark):
     said = {"en": "the house that we saw when they were with us and this is what we think of it", "de": "das haus das wir sahen als sie bei uns waren und das ist was wir davon denken"}
+def test_weak_parts_meet_the_ends_of_long_ones(spark):
+    # made-up credentials
+    token, link = "token=" + "aB3." * 175, "https://db.example.com/" + "x/" * 500
+    key = "AKIA" + "ABCD1234EFGH5678"
+    texts = [f"{token} user=alice", f"{token}{' ' * 301}user=alice", f"{link} {key} password=hunter2222", f"user=alice {'-' * 250} {token}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kinds = [k for k, *_ in secrets.STRONG + secrets.WEAK]
+    found = {r.id: [kinds[x.kind] for x in r["all"]] for r in secrets.find_secrets(docs).collect()}
+    assert found == {0: ["assign", "account"], 1: ["assign"], 2: ["endpoint", "access", "assign"], 3: ["account", "assign"]}
+
+
     rows = [(k, " ".join(random.Random(i).sample(t.split(), 12))) for k, t in said.items() for i in range(30)]
     profiles = language.learn_profiles(spark.createDataFrame(rows, "lang string, text string"))
     asked = spark.createDataFrame([("they think that the house is with us",), ("wir denken das haus ist bei uns",), ("12 - 34",)], "text string")
