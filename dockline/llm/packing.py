@@ -31,6 +31,7 @@ PACKED = 100_000
 #: How byte-level vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BEFORE_BLANK = re.compile(r" (?!\S)")
+BLANKS = re.compile(r"\s*")
 #: Words whose ids a task remembers.
 REMEMBERED = 80_000
 
@@ -40,7 +41,8 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
-        model = json.loads(vocabulary)["model"]
+        file = json.loads(vocabulary)
+        model = file["model"]
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as themselves
         rest = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
@@ -50,6 +52,10 @@ class Encoder(dict):
             raise ValueError("the ids of the vocabulary aren't in the order of its merges")
         ranks = {bytes(byte[c] for c in t): model["vocab"][t] for t in [*byte, *merged]}
         self.plain = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.added = {t["content"]: t for t in file["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        whole = lambda t: rf"(?<!\w){re.escape(t)}(?!\w)" if self.added[t]["single_word"] else re.escape(t)
+        self.find_added = re.compile("|".join(map(whole, longest_first)) or "(?!)").finditer
 
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= REMEMBERED:
@@ -58,7 +64,16 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; a space before anything but white space starts a new word, so words can be encoded one by one."""
+        """Ids of a text; the file's added tokens are one id each, and what stands between them is encoded for itself."""
+        ids, at = [], 0
+        for m in self.find_added(text):
+            token, before = self.added[m[0]], text[at : m.start()]
+            ids += [self.encode_plain(before.rstrip() if token["lstrip"] else before), np.array([token["id"]], "<u4")]
+            at = BLANKS.match(text, m.end()).end() if token["rstrip"] else m.end()
+        return np.concatenate([*ids, self.encode_plain(text[at:])]) if ids else self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> np.ndarray:
+        """Ids of a text without added tokens; a space before anything but white space starts a new word, so words can be encoded one by one."""
         if BEFORE_BLANK.search(text):
             return np.array(self.plain(text), "<u4")
         first, *words = text.split(" ")
@@ -119,8 +134,8 @@ def pack(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "
 
     Returns ``id, start, length, ids_crc32, doc_tokens, sequence_id, offset``, one
     row for each piece. ``vocabulary`` is the content of a tokenizer file; each
-    document ends with id 0. Null and empty texts are that id alone. Strings
-    that look like special tokens are ordinary text. Repeated rows are packed
+    document ends with id 0. Null and empty texts are that id alone. The file's
+    added tokens count as such where a text has them. Repeated rows are packed
     each for itself. An empty table gives no rows.
     """
     kind = docs.schema[doc_id].dataType.simpleString()

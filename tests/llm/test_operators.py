@@ -1,6 +1,7 @@
 """Operators against brute-force versions and hand-worked cases."""
 
 import itertools
+import json
 import random
 from collections import Counter
 
@@ -109,7 +110,6 @@ def test_tokens_are_those_of_the_tokenizer_file():
     import os
 
     file = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    file.encode_special_tokens = True
     encoder, rng = packing.Encoder(packing.read_vocabulary()), random.Random(4)
     texts = ["", " ", "a  b", "a \n b", "\n\n a", "it 's <|endoftext|>", "a  b", "x" * 5000, " " * 3000]
     texts += ["".join(rng.choices(["a", "Zé", " ", " ", "\n", "\t", "'s", "12", "#", " ", "日本"], k=30)) for _ in range(2000)]
@@ -123,6 +123,16 @@ def test_best_fit_takes_the_tightest_room():
 
 def test_near_copies_by_brute_force(spark):
     rng = random.Random(6)
+def test_added_tokens_take_in_what_the_file_says():
+    file, rng = json.loads(packing.read_vocabulary()), random.Random(8)
+    plain = {"single_word": False, "lstrip": False, "rstrip": False, "normalized": False, "special": True}
+    file["added_tokens"] += [{**plain, "id": 50257, "content": "<l>", "lstrip": True}, {**plain, "id": 50258, "content": "<r>", "rstrip": True}]
+    file["added_tokens"] += [{**plain, "id": 50259, "content": "<l><r>"}, {**plain, "id": 50260, "content": "qzqz", "single_word": True}]
+    asked, encoder = Tokenizer.from_str(json.dumps(file)), packing.Encoder(json.dumps(file))
+    texts = ["".join(rng.choices(["a", " ", " ", "\n", "<l>", "<r>", "qzqz", "<|endoftext|>", "."], k=12)) for _ in range(2000)]
+    assert all(encoder.encode(t).tolist() == asked.encode(t, add_special_tokens=False).ids for t in texts)
+
+
     texts = []
     for _ in range(12):
         base = [f"w{rng.randint(0, 400)}" for _ in range(80)]
