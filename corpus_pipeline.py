@@ -15,8 +15,11 @@ from dockline.llm.common import read_documents, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language; fill in languages that aren't given."""
-    said = language.identify(docs, language.learn_profiles(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop documents without a letter; fill in languages that aren't given, if any document has one to learn from."""
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    said = language.identify(docs, profiles).where(F.col("lang_pred") != language.UNKNOWN)
     return said.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

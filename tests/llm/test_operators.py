@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dockline.llm import article_text, exact_dedup, language, line_templates, mixing, near_dedup, packing, quality, secrets, sharding
 from dockline.llm.links import components
 from dockline.llm.page_blocks import blocks
@@ -96,6 +97,12 @@ def test_weak_parts_meet_the_ends_of_long_ones(spark):
     assert [r.lang_pred for r in language.identify(asked, profiles).collect()] == ["en", "de", "und"]
 
 
+def test_documents_stay_if_no_language_is_given(spark):
+    rows = [(0, "the house", None, "s"), (1, "12 - 34", None, "s"), (2, None, None, "s"), (3, "日本", None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == [rows[0], rows[3]]
+
+
 def test_trie_holds_every_text_once():
     rng, trie, want = random.Random(3), exact_dedup.Node(), {}
     for i in range(3000):
