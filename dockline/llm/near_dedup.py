@@ -2,9 +2,10 @@
 
 One hash function orders all word shingles; a document's sketch is its k least
 values. Similar documents share most of their sketches, so inverted lists of
-the values find them. Lists are made for the rarest half of each sketch only:
-documents that share half their values still meet, while a passage that many
-documents quote brings together just those that consist of little else.
+the values find them. Lists are made for the rarest part of each sketch only, at
+80 per cent the rarest half: documents that share half their values still meet,
+while a passage that many documents quote brings together just those that
+consist of little else.
 
 Sketches only propose. Every link is confirmed on the full sets.
 """
@@ -12,6 +13,7 @@ Sketches only propose. Every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -26,11 +28,26 @@ from dockline.llm.links import components
 K = 32
 #: Per cent of the union that two sets must share.
 SIMILAR = 80
+#: Share of the links at the threshold that sketches may miss.
+MISSED = 1e-4
 #: Longs in a set's bitmap. Each bit in which two bitmaps differ stands for a shingle or more that only one set has.
 BITMAP = 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def least_shared(similar: int) -> int:
+    """How many of K sketch values two documents must share to be compared: half, or fewer if ``similar`` is low.
+
+    Each value of a joint sketch is in both sets with the probability of their similarity.
+    """
+    p = similar / 100
+    fewer = lambda n: sum(comb(K, i) * p**i * (1 - p) ** (K - i) for i in range(n))
+    least = max(n for n in range(K // 2 + 1) if fewer(n) <= MISSED)
+    if not least:
+        raise ValueError(f"sketches of {K} values can't find documents that share only {similar} per cent")
+    return least
+
+
 class WordHashes(dict):
     """Hashes of words, remembered as most recur."""
 
@@ -86,9 +103,10 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(full, f"id {dict(docs.dtypes)['id']}, shingles array<long>")
 
 
-def _lists(sets: DataFrame) -> DataFrame:
-    """Entries ``value, id, own`` of the inverted lists: the rarest half of each sketch, and one more.
+def _lists(sets: DataFrame, similar: int) -> DataFrame:
+    """Entries ``value, id, own`` of the inverted lists: the rarest values of each sketch.
 
+    There are so many that two documents which share enough values have one in common.
     ``own`` counts the sketch's values that no other document has. They are the
     rarest, and need no list.
     """
@@ -96,7 +114,7 @@ def _lists(sets: DataFrame) -> DataFrame:
     shared = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
     met = values.join(shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("docs", "value"))).alias("met"))
     size = F.size("sketch")
-    taken = F.greatest(F.floor(size / 2).cast("int") + 1 - (size - F.size("met")), F.lit(0))
+    taken = F.greatest(F.floor(size * (K - least_shared(similar)) / K).cast("int") + 1 - (size - F.size("met")), F.lit(0))
     return (
         met.join(sets.select("id", "sketch"), "id")
         .select("id", (size - F.size("met")).alias("own"), F.explode(F.slice("met", 1, taken)).alias("x"))
@@ -105,12 +123,12 @@ def _lists(sets: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity and whose joint sketch shares half its values."""
+    """Pairs whose sizes allow the similarity and whose joint sketch shares enough values."""
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
     union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, K)
     both = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b")))
     sizes = 100 * F.least("n_a", "n_b") >= similar * F.greatest("n_a", "n_b")
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(sizes & (2 * both >= F.size(union))).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(sizes & (K * both >= least_shared(similar) * F.size(union))).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, similar: int) -> DataFrame:
@@ -154,7 +172,7 @@ def link_all(docs: DataFrame, sets: DataFrame, size: int, similar: int) -> DataF
     First each list's documents are compared with one of them, which joins most
     groups; then pairs that are still apart, unless they can't be similar.
     """
-    lists = stored(_lists(sets), "lists")
+    lists = stored(_lists(sets, similar), "lists")
     needed = lists.select(F.col("id").alias("needed")).distinct()
     full = stored(_full_sets(docs.join(needed, F.col("id") == F.col("needed"), "left_semi"), size), "shingles")
     first = stored(_confirmed(_likely(_with_hubs(lists), sets, similar), full, similar), "found")

@@ -45,8 +45,6 @@ def test_template_lines_leave_all_but_the_first_document(spark):
     assert out[1].text == own and out[0].text.endswith(line.format(0))
 
 
-def test_targets_are_shared_and_capped():
-    got = mixing.targets({"a": 100, "b": 10, "c": 90}, {"a": 1, "b": 2, "c": 3})
 def test_short_lines_recur_whole(spark):
     every = "All rights reserved.\n\nPage {} of 9\n12"
     docs = spark.createDataFrame([(i, every.format(i) + ("\nShare" if i else "") + ("\nRead more" if i < 9 else "")) for i in range(12)], "doc_id long, text string")
@@ -55,6 +53,8 @@ def test_short_lines_recur_whole(spark):
     assert all(out[i] == "\n12" + ("\nRead more" if i < 9 else "") for i in range(2, 12))
 
 
+def test_targets_are_shared_and_capped():
+    got = mixing.targets({"a": 100, "b": 10, "c": 90}, {"a": 1, "b": 2, "c": 3})
     assert got["b"] == 30 and got["a"] == pytest.approx(42.5) and got["c"] == pytest.approx(127.5)
 
 
@@ -78,8 +78,6 @@ def test_weak_parts_count_only_together(spark):
     assert found == {0: ["access", "key40"], 1: ["access"], 2: ["account", "assign", "endpoint"], 3: [], 4: []}
 
 
-def test_language_on_held_out_sentences(spark):
-    said = {"en": "the house that we saw when they were with us and this is what we think of it", "de": "das haus das wir sahen als sie bei uns waren und das ist was wir davon denken"}
 def test_weak_parts_meet_the_ends_of_long_ones(spark):
     # made-up credentials
     token, link = "token=" + "aB3." * 175, "https://db.example.com/" + "x/" * 500
@@ -91,6 +89,8 @@ def test_weak_parts_meet_the_ends_of_long_ones(spark):
     assert found == {0: ["assign", "account"], 1: ["assign"], 2: ["endpoint", "access", "assign"], 3: ["account", "assign"]}
 
 
+def test_language_on_held_out_sentences(spark):
+    said = {"en": "the house that we saw when they were with us and this is what we think of it", "de": "das haus das wir sahen als sie bei uns waren und das ist was wir davon denken"}
     rows = [(k, " ".join(random.Random(i).sample(t.split(), 12))) for k, t in said.items() for i in range(30)]
     profiles = language.learn_profiles(spark.createDataFrame(rows, "lang string, text string"))
     asked = spark.createDataFrame([("they think that the house is with us",), ("wir denken das haus ist bei uns",), ("12 - 34",)], "text string")
@@ -123,13 +123,6 @@ def test_tokens_are_those_of_the_tokenizer_file():
     assert all(encoder.encode(t).tolist() == file.encode(t, add_special_tokens=False).ids for t in texts)
 
 
-def test_best_fit_takes_the_tightest_room():
-    sequence, offset = packing.best_fit(np.array([6, 7, 3, 4, 10]), 10)
-    assert sequence.tolist() == [2, 1, 1, 2, 0] and offset.tolist() == [0, 0, 7, 6, 0]
-
-
-def test_near_copies_by_brute_force(spark):
-    rng = random.Random(6)
 def test_added_tokens_take_in_what_the_file_says():
     file, rng = json.loads(packing.read_vocabulary()), random.Random(8)
     plain = {"single_word": False, "lstrip": False, "rstrip": False, "normalized": False, "special": True}
@@ -140,6 +133,13 @@ def test_added_tokens_take_in_what_the_file_says():
     assert all(encoder.encode(t).tolist() == asked.encode(t, add_special_tokens=False).ids for t in texts)
 
 
+def test_best_fit_takes_the_tightest_room():
+    sequence, offset = packing.best_fit(np.array([6, 7, 3, 4, 10]), 10)
+    assert sequence.tolist() == [2, 1, 1, 2, 0] and offset.tolist() == [0, 0, 7, 6, 0]
+
+
+def test_near_copies_by_brute_force(spark):
+    rng = random.Random(6)
     texts = []
     for _ in range(12):
         base = [f"w{rng.randint(0, 400)}" for _ in range(80)]
@@ -160,6 +160,15 @@ def test_added_tokens_take_in_what_the_file_says():
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_that_share_half(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    texts = [" ".join(words(f"p{i // 2}x", 104) + words(f"q{i}x", 46)) for i in range(160)]  # 100 of 192 runs are shared
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: r.component_id for r in near_dedup.near_copies(docs, similar=50).collect()} == {i: i // 2 * 2 for i in range(160)}
+    with pytest.raises(ValueError):
+        near_dedup.near_copies(docs, similar=20)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("(id * 37) % 201 AS a", "((id + 1) * 37) % 201 AS b")
     out = components(chain).collect()
