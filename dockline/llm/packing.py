@@ -12,7 +12,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,17 +29,13 @@ END = 0
 PACKED = 100_000
 #: How byte-level vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BEFORE_BLANK = re.compile(r" (?!\S)")
 BLANKS = re.compile(r"\s*")
-#: Words whose ids a task remembers.
-REMEMBERED = 80_000
 
 
-class Encoder(dict):
-    """Text to token ids by a byte-level BPE file; remembers the ids of words, as most recur."""
+class Encoder:
+    """Text to token ids by a byte-level BPE file."""
 
     def __init__(self, vocabulary: str):
-        super().__init__()
         file = json.loads(vocabulary)
         model = file["model"]
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as themselves
@@ -51,18 +46,12 @@ class Encoder(dict):
         if ids != sorted(ids):
             raise ValueError("the ids of the vocabulary aren't in the order of its merges")
         ranks = {bytes(byte[c] for c in t): model["vocab"][t] for t in [*byte, *merged]}
-        self.plain = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.tokens = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.added = {t["content"]: t for t in file["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         whole = lambda t: rf"(?<!\w){re.escape(t)}(?!\w)" if self.added[t]["single_word"] else re.escape(t)
         self.find_added = re.compile("|".join(map(whole, longest_first)) or "(?!)").finditer
 
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = self.plain(" " + word)
-        return ids
-
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; the file's added tokens are one id each, and what stands between them is encoded for itself."""
         ids, at = [], 0
@@ -73,11 +62,8 @@ class Encoder(dict):
         return np.concatenate([*ids, self.encode_plain(text[at:])]) if ids else self.encode_plain(text)
 
     def encode_plain(self, text: str) -> np.ndarray:
-        """Ids of a text without added tokens; a space before anything but white space starts a new word, so words can be encoded one by one."""
-        if BEFORE_BLANK.search(text):
-            return np.array(self.plain(text), "<u4")
-        first, *words = text.split(" ")
-        return np.fromiter(chain(self.plain(first), chain.from_iterable(map(self.__getitem__, words))), "<u4")
+        """Ids of a text without added tokens."""
+        return self.tokens.encode_to_numpy(text, disallowed_special=())
 
 
 class Rooms:
