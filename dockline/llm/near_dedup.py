@@ -82,14 +82,16 @@ def bitmap(values: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
+    def describe(s: np.ndarray) -> tuple[int, bytes, np.ndarray, np.ndarray]:
+        return len(s), xxhash.xxh3_128_digest(s.tobytes()), s[:K].copy(), bitmap(s)
+
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for b in batches:
-            sets = [shingles(t, size, hashes) for t in b["text"]]
-            same = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            yield pd.DataFrame({"id": b["id"], "n": [len(s) for s in sets], "same": same, "sketch": [s[:K] for s in sets], "bits": list(map(bitmap, sets))})
+            found = [describe(shingles(t, size, hashes)) for t in b["text"]]  # one full set at a time
+            yield pd.DataFrame(found, b.index, ["n", "same", "sketch", "bits"]).assign(id=b["id"])
 
-    return docs.mapInPandas(sketch, f"id {dict(docs.dtypes)['id']}, n long, same binary, sketch array<long>, bits array<long>")
+    return docs.mapInPandas(sketch, f"n long, same binary, sketch array<long>, bits array<long>, id {dict(docs.dtypes)['id']}")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -152,18 +154,23 @@ def _across(lists: DataFrame, found: DataFrame, sets: DataFrame, similar: int) -
     """Pairs of a list that aren't connected yet, unless their bitmaps rule them out.
 
     Lists within one component need nothing more. In the others, documents
-    outside the largest component meet the whole list.
+    outside the largest component meet the whole list. A pair that meets in
+    several lists is made in one of them only.
     """
     entries = lists.join(found, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("component"))
     parts = entries.groupBy("value", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("value").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main")).where("parts > 1")
     sizes = sets.select("id", "n", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
-    entries = stored(entries.join(main.select("value", F.col("main.component").alias("main")), "value").join(sizes, "id"), "entries")
+    entries = stored(entries.join(main.select("value", F.col("main.component").alias("main")), "value"), "entries")
+    own_lists = entries.groupBy("id").agg(F.collect_list("value").alias("lists"))
+    entries = stored(entries.join(own_lists, "id").join(sizes, "id"), "entries")
     outside = entries.where("component <> main").select("value", *[F.col(c).alias(f"{c}_") for c in entries.columns if c != "value"])
     apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_"))) for i in range(BITMAP)), F.lit(0))
     could = (100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("n_"))
     once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("id_"))
-    return entries.join(outside, "value").where((F.col("component") != F.col("component_")) & once & could).select(*_pair(F.col("id"), F.col("id_"))).distinct()
+    first = F.array_min(F.array_intersect("lists", "lists_")) == F.col("value")
+    pairs = entries.join(outside, "value").where((F.col("component") != F.col("component_")) & once & could & first)
+    return pairs.select(*_pair(F.col("id"), F.col("id_")))
 
 
 def link_all(docs: DataFrame, sets: DataFrame, size: int, similar: int) -> DataFrame:
