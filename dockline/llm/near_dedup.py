@@ -18,11 +18,11 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.llm.common import read_documents, stored
-from dockline.llm.links import components
+from dockline.llm.links import link_lists, rarest_shared
 
 #: Values in a sketch.
 K = 32
@@ -105,25 +105,6 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(full, f"id {dict(docs.dtypes)['id']}, shingles array<long>")
 
 
-def _lists(sets: DataFrame, similar: int) -> DataFrame:
-    """Entries ``value, id, own`` of the inverted lists: the rarest values of each sketch.
-
-    There are so many that two documents which share enough values have one in common.
-    ``own`` counts the sketch's values that no other document has. They are the
-    rarest, and need no list.
-    """
-    values = sets.select("id", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
-    met = values.join(shared, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("docs", "value"))).alias("met"))
-    size = F.size("sketch")
-    taken = F.greatest(F.floor(size * (K - least_shared(similar)) / K).cast("int") + 1 - (size - F.size("met")), F.lit(0))
-    return (
-        met.join(sets.select("id", "sketch"), "id")
-        .select("id", (size - F.size("met")).alias("own"), F.explode(F.slice("met", 1, taken)).alias("x"))
-        .select("x.value", "id", "own")
-    )
-
-
 def _likely(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """Pairs whose sizes allow the similarity and whose joint sketch shares enough values."""
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
@@ -140,51 +121,15 @@ def _confirmed(pairs: DataFrame, full: DataFrame, similar: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= similar * union).select("a", "b")
 
 
-def _pair(x: Column, y: Column) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
-def _with_hubs(lists: DataFrame) -> DataFrame:
-    """Pair every document with the one of each list that has the least of its own."""
-    hub = lists.groupBy("value").agg(F.min(F.struct("own", "id")).alias("hub"))
-    return lists.join(hub, "value").where(F.col("id") != F.col("hub.id")).select(*_pair(F.col("id"), F.col("hub.id"))).distinct()
-
-
-def _across(lists: DataFrame, found: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """Pairs of a list that aren't connected yet, unless their bitmaps rule them out.
-
-    Lists within one component need nothing more. In the others, documents
-    outside the largest component meet the whole list. A pair that meets in
-    several lists is made in one of them only.
-    """
-    entries = lists.join(found, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("component"))
-    parts = entries.groupBy("value", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("value").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main")).where("parts > 1")
-    sizes = sets.select("id", "n", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
-    entries = stored(entries.join(main.select("value", F.col("main.component").alias("main")), "value"), "entries")
-    own_lists = entries.groupBy("id").agg(F.collect_list("value").alias("lists"))
-    entries = stored(entries.join(own_lists, "id").join(sizes, "id"), "entries")
-    outside = entries.where("component <> main").select("value", *[F.col(c).alias(f"{c}_") for c in entries.columns if c != "value"])
-    apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_"))) for i in range(BITMAP)), F.lit(0))
-    could = (100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("n_"))
-    once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("id_"))
-    first = F.array_min(F.array_intersect("lists", "lists_")) == F.col("value")
-    pairs = entries.join(outside, "value").where((F.col("component") != F.col("component_")) & once & could & first)
-    return pairs.select(*_pair(F.col("id"), F.col("id_")))
-
-
 def link_all(docs: DataFrame, sets: DataFrame, size: int, similar: int) -> DataFrame:
-    """``node, component`` of all documents that have a link.
-
-    First each list's documents are compared with one of them, which joins most
-    groups; then pairs that are still apart, unless they can't be similar.
-    """
-    lists = stored(_lists(sets, similar), "lists")
+    """``node, component`` of all documents that have a link."""
+    lists = stored(rarest_shared(sets.select("id", F.col("sketch").alias("values")), K - least_shared(similar), K), "lists")
     needed = lists.select(F.col("id").alias("needed")).distinct()
     full = stored(_full_sets(docs.join(needed, F.col("id") == F.col("needed"), "left_semi"), size), "shingles")
-    first = stored(_confirmed(_likely(_with_hubs(lists), sets, similar), full, similar), "found")
-    more = _likely(_across(lists, components(first), sets, similar), sets, similar)
-    return components(first.unionAll(_confirmed(more, full, similar)))
+    traits = sets.select("id", "n", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
+    apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_"))) for i in range(BITMAP)), F.lit(0))
+    could = (100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("n_"))
+    return link_lists(lists, traits, could, lambda pairs: _confirmed(_likely(pairs, sets, similar), full, similar))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, similar: int = SIMILAR) -> DataFrame:
