@@ -140,6 +140,9 @@ def text_digest(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: hashlib.sha256(one_space(t)).digest())
 
 
+text_digest = text_digest.asNondeterministic()  # a join on the result would run the function twice otherwise
+
+
 def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``id, digest, keep_id, group_size, kept`` for each input row.
 

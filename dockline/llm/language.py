@@ -104,8 +104,9 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text
         for texts in batches:
             yield pd.DataFrame([predict(t, letters) for t in texts], columns=["lang_pred", "score"])
 
+    once = predicted.asNondeterministic()  # a filter on the result would run the function again otherwise
     same = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in same]).alias("row"), predicted(F.col(f"`{text}`")).alias("said"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in same]).alias("row"), once(F.col(f"`{text}`")).alias("said"))
     return rows.select("row.*", "said.*")
 
 
