@@ -19,8 +19,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    said = language.identify(docs, profiles).where(F.col("lang_pred") != language.UNKNOWN)
-    return said.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    said = language.identify(rows, profiles).where(F.col("lang_pred") != language.UNKNOWN)
+    known = {"lang": F.coalesce("row.lang", "lang_pred")}
+    return said.select(*[known.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
