@@ -619,6 +619,9 @@ FROM districts"""
 
 STREAM_STATION_STATUS = STATION_STATUS
 
+STREAM_INGEST_SNAPSHOTS = f"""SELECT {FEED}, p.file_name, l.modification_time AS ingest_time
+FROM pending_snapshots p JOIN landing_files l ON l.path LIKE '%/' || p.file_name"""
+
 # ---------------------------------------------------------------- geometry and map layer
 
 # The stored shapes agree with their binary and GeoJSON forms; where the other

@@ -11,16 +11,16 @@ The hourly load, as one batch job over every pending file:
 4. append their rows, stamped with lineage: ``file_name`` and an
    ``ingest_time`` per file, the file's registration time (one Spark job
    stamping ``current_timestamp()`` would give every file the same time);
-5. mark bad PENDING names FAILED with the error text and every other PENDING
-   name PROCESSED.
+5. mark bad PENDING names FAILED with the error text, and so those of which
+   neither a landed file nor rows exist; every other PENDING name is PROCESSED.
 
-Only file names reach the Spark driver (to choose which files to open).
+Only the names of the files to open reach the Spark driver, which lists the
+files of any scan.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -31,13 +31,11 @@ from pyspark.sql import types as T
 from dockline.functions.scalar import base_name, instant, ts_lit
 from dockline.plans import quality, registry as reg
 from dockline.schemas import FEED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
-from dockline.sources import tables
+from dockline.sources import landing, tables
 
 DEFAULT_FILE_NAME = "manual_load.parquet"
 ISO_CODE = "FR-75"
 LOADS_SCHEMA = T.StructType([T.StructField("folder", T.StringType())])
-# How Spark and its Parquet reader report a file whose content can't be decoded.
-UNREADABLE = ("is not a Parquet file", "ParquetDecodingException", "FAILED_READ_FILE.CANNOT_READ_FILE_FOOTER", "can not read class org.apache.parquet.format", "could not read page", "Could not read footer")
 
 
 def add_lineage(df: DataFrame, now: str | datetime, file_name: str = DEFAULT_FILE_NAME) -> DataFrame:
@@ -94,21 +92,22 @@ def load_plan(registry: DataFrame, listing: DataFrame, raw: DataFrame, now: str
 
     ``registered`` is the registry after registering unseen landed names,
     ``loadable`` the names to read with their ``ingest_time``, ``errors`` the
-    PENDING names that fail the audit, with their error text.
+    PENDING names that fail the audit or never landed, with their error text.
     """
     names = listing.select(base_name(F.col("path")).alias("file_name"))
     registered = reg.register(registry, names, now)
     bad = quality.load_errors(listing).dropDuplicates(["file_name"])
     good = names.join(bad.select("file_name"), "file_name", "left_anti").distinct()
     waiting = reg.pending(registered)
-    present = raw.select("file_name").distinct()
+    present = raw.select("file_name").join(waiting, "file_name", "left_semi").distinct()
     stamps = registered.groupBy("file_name").agg(F.min("ingestion_timestamp").alias("ingest_time"))
     loadable = (
         waiting.join(good, "file_name", "left_semi")
         .join(present, "file_name", "left_anti")
         .join(stamps, "file_name", "inner")
     )
-    errors = bad.join(waiting, "file_name", "left_semi")
+    lost = waiting.join(names, "file_name", "left_anti").join(present, "file_name", "left_anti")
+    errors = bad.join(waiting, "file_name", "left_semi").unionByName(lost.withColumn("error_message", F.lit("file never landed")))
     return registered, loadable, errors
 
 
@@ -142,66 +141,36 @@ def hourly_load(
     raw: DataFrame,
     raw_path: str,
     now: str | datetime,
-    reader: Callable[[list[str]], DataFrame] | None = None,
+    landing_dir: str | None = None,
 ) -> LoadResult:
     """Run one hourly load; returns the appended rows and the new registry, both read back.
 
     The landed rows come either as a DataFrame with a ``file_name`` column
-    (``landed``; only loadable files' rows are used) or from ``reader``, a
-    function opening the given file names (see
-    ``dockline.sources.landing.read_landed``). With a reader, only audited
-    loadable files are opened, and when reading them together fails (a file
-    whose footer is sound but whose data is not), they are loaded one by one:
-    the ones that still fail are marked FAILED with the error, the others load.
+    (``landed``; only loadable files' rows are used) or from the files stored
+    under ``landing_dir`` (see ``dockline.sources.landing.land``). Of those, only
+    audited loadable files are opened. Tasks first decode each one as a trial;
+    files whose footer is sound but whose data is not are marked FAILED with the
+    error, and stop no other.
     ``raw`` is the raw table as it is before the load; new rows are stored
     under ``raw_path`` in a folder of their own; with nothing to load, none is written.
     """
     registry = reg.open_registry(spark, registry_path)
     registered, loadable, errors = load_plan(registry, listing, raw, now)
-    batch_name = instant(now).strftime("%Y%m%d%H%M%S")
+    if landing_dir is not None:
+        found = landing.decode_errors(spark, landing_dir, _names(loadable))
+        broken = tables.materialize(found, f"{raw_path.rstrip('/')}/trials/{uuid.uuid4().hex[:12]}")
+        loadable = loadable.join(broken, "file_name", "left_anti")
+        errors = errors.unionByName(broken)
+        landed = landing.read_landed(spark, landing_dir, _names(loadable))
     appended = spark.createDataFrame([], RAW_SCHEMA)
     if not loadable.isEmpty():
-        if reader is None:
-            appended = write_batch(stamp_rows(landed, loadable), raw_path, batch_name)
-        else:
-            appended, errors = _load_with_reader(spark, reader, loadable, errors, raw_path, batch_name)
+        appended = write_batch(stamp_rows(landed, loadable), raw_path, instant(now).strftime("%Y%m%d%H%M%S"))
     saved = reg.save_registry(spark, settle(registered, errors, now), registry_path)
     return LoadResult(appended, saved)
 
 
-def _load_with_reader(spark, reader, loadable: DataFrame, errors: DataFrame, raw_path: str, batch_name: str):
-    """Load the loadable files through ``reader``; returns the rows and all errors.
-
-    Files that can't be decoded are set aside. Any other failure, such as a
-    storage timeout, fails the load, and the next run tries its files again.
-    """
-    names = sorted(r["file_name"] for r in loadable.select("file_name").collect())
-    try:
-        return write_batch(stamp_rows(reader(names), loadable), raw_path, batch_name), errors
-    except Exception as exc:
-        if not _undecodable(exc):
-            raise
-    good, bad = [], []
-    for name in names:
-        try:
-            reader([name]).select(*FEED_COLUMNS).write.format("noop").mode("overwrite").save()
-            good.append(name)
-        except Exception as exc:
-            if not _undecodable(exc):
-                raise
-            bad.append((name, "unreadable file: " + str(exc).strip()))
-    rows = stamp_rows(reader(good), loadable) if good else spark.createDataFrame([], RAW_SCHEMA)
-    found = spark.createDataFrame(bad, "file_name string, error_message string")
-    return write_batch(rows, raw_path, batch_name), errors.unionByName(found)
-
-
-def _undecodable(exc: BaseException | None) -> bool:
-    """Whether an error, or one that caused it, says that a file can't be decoded."""
-    while exc:
-        if any(text in str(exc) for text in UNREADABLE):
-            return True
-        exc = getattr(exc, "cause", None) or exc.__cause__
-    return False
+def _names(files: DataFrame) -> list[str]:
+    return sorted(r["file_name"] for r in files.select("file_name").collect())
 
 
 def earliest_snapshot(listing: DataFrame, landed: DataFrame) -> DataFrame:

@@ -668,6 +668,15 @@ def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sink after every landed snapshot was appended once, by a file stream."""
+    t = Inputs(spark, data_dir)
+    root = run_folder(spark, "stream_ingest_snapshots")
+    landing.land(t.pending_snapshots, f"{root}/landing")
+    streams.ingest_stream(spark, f"{root}/landing", f"{root}/raw_sink", f"{root}/_checkpoint", t.landing_files)
+    return streams.read_sink(spark, f"{root}/raw_sink")
+
+
 # ---------------------------------------------------------------- operations
 
 

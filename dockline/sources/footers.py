@@ -1,4 +1,4 @@
-"""Reading Parquet footers on the executors (column names and row counts only).
+"""Reading Parquet files on the executors: footers (column names and row counts), and whole files as a trial.
 
 The module registers itself to be pickled by value, so executors need not have
 the package installed.
@@ -51,3 +51,27 @@ def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "footer_rows": pd.array(rows, dtype="Int64"),
             }
         )
+
+
+def try_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decode each file and say what went wrong, if anything did.
+
+    A file's bytes are fetched first. If storage fails there, so does the task,
+    and Spark repeats it; what can't be decoded afterwards is the file's own fault.
+    """
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        errors = []
+        for path in pdf["path"]:
+            fs, local = _local_or_uri(path)
+            with fs.open_input_file(local) as fh:
+                content = fh.read_buffer()
+            try:
+                for _ in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+                    pass
+                errors.append(None)
+            except (pa.ArrowException, OSError) as exc:
+                errors.append(f"unreadable file: {exc}")
+        yield pd.DataFrame({"file_name": pdf["file_name"], "error_message": errors})

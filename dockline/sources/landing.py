@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.schemas import FEED_COLUMNS, LANDED_SCHEMA, LISTING_SCHEMA
-from dockline.sources.footers import read_footers
+from dockline.sources.footers import read_footers, try_files
 
 NAME_PARTITION = "file_name"
 
@@ -22,13 +22,15 @@ NAME_PARTITION = "file_name"
 def land(df: DataFrame, landing: str, name_col: str = "file_name") -> DataFrame:
     """Write rows to the landing area, one stored snapshot per distinct file name.
 
-    Returns the manifest ``file_name, row_count`` (repeats counted). Rows are
+    Snapshots that landed before stay, unless they have one of these names. Returns the manifest ``file_name, row_count`` (repeats counted). Rows are
     shuffled by name, so an ordinary snapshot is one file, while adaptive
     execution splits an unusually large one into several files of its folder
     instead of loading one task.
     """
     rows = df.select(*FEED_COLUMNS, F.col(name_col).alias(NAME_PARTITION))
-    rows.hint("rebalance", NAME_PARTITION).write.mode("overwrite").partitionBy(NAME_PARTITION).parquet(landing)
+    rows.hint("rebalance", NAME_PARTITION).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(NAME_PARTITION).parquet(landing)
     return df.groupBy(F.col(name_col).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -70,3 +72,16 @@ def list_landing(spark: SparkSession, landing: str, pattern: str = "*.parquet")
         F.when(readable, F.min("footer_columns")).alias("footer_columns"),
         F.when(readable, F.sum("footer_rows")).alias("footer_rows"),
     )
+
+
+def decode_errors(spark: SparkSession, landing: str, names: list[str]) -> DataFrame:
+    """Which of these snapshots hold data that can't be decoded: ``file_name, error_message``.
+
+    Every file is decoded once, each in the task that opens it.
+    """
+    if not names:
+        return spark.createDataFrame([], "file_name string, error_message string")
+    folders = [f"{landing.rstrip('/')}/{NAME_PARTITION}={n}" for n in names]
+    files = spark.read.format("binaryFile").option("basePath", landing).load(folders).select("path", F.col(NAME_PARTITION).cast("string").alias("file_name"))
+    tried = files.repartition(len(names)).mapInPandas(try_files, "file_name string, error_message string")
+    return tried.groupBy("file_name").agg(F.min("error_message").alias("error_message")).where("error_message is not null")

@@ -2,7 +2,8 @@
 
 ``ingest_stream``: landed snapshot files are read as a file stream with a
 declared schema and appended once each to a Parquet sink, stamped with their
-file name and their landing time (the file's modification time). The file
+file name and their landing time (from the landing listing, or else the file's
+modification time). The file
 sink and the checkpoint make every file count exactly once: a restart resumes
 from the checkpoint, and a run with no new files adds nothing.
 
@@ -27,7 +28,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.functions.scalar import ts_lit
+from dockline.functions.scalar import base_name, ts_lit
 from dockline.operators.relational import qualifying_duedate
 from dockline.plans.models import CITY, CUTOFF, conform_status
 from dockline.schemas import FEED_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STATUS_SCHEMA
@@ -36,21 +37,24 @@ from dockline.sources import tables
 ADMISSION_SCHEMA = "stationcode string, first_duedate timestamp"
 
 
-def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, max_files: int | None = None):
+def ingest_stream(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, listing: DataFrame | None = None, max_files: int | None = None
+):
     """Append every new landed file once to the raw sink, with lineage; runs until caught up.
 
     ``landing`` is a folder written by ``dockline.sources.landing.land`` (one
-    ``file_name=<name>`` folder per snapshot).
+    ``file_name=<name>`` folder per snapshot). ``listing`` (``path,
+    modification_time``) says when files landed, where they were copied since;
+    files that it lacks have their own time.
     """
     reader = spark.readStream.schema(LANDED_SCHEMA).option("basePath", landing)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(landing)
-    rows = stream.select(
-        *FEED_COLUMNS,
-        F.col("file_name"),
-        F.col("_metadata.file_modification_time").alias("ingest_time"),
-    )
+    rows = stream.select(*FEED_COLUMNS, "file_name", F.col("_metadata.file_modification_time").alias("ingest_time"))
+    if listing is not None:
+        landed = listing.groupBy(base_name(F.col("path")).alias("file_name")).agg(F.max("modification_time").alias("landed"))
+        rows = rows.join(landed, "file_name", "left").select(*FEED_COLUMNS, "file_name", F.coalesce("landed", "ingest_time").alias("ingest_time"))
     query = (
         rows.writeStream.format("parquet")
         .option("path", sink)

@@ -139,8 +139,6 @@ def test_landing_round_trip(spark, scratch):
 
 
 def test_a_file_with_a_sound_footer_but_bad_data_is_isolated(spark, scratch):
-    from dockline.sources.landing import read_landed
-
     landing = f"{scratch}/landing"
     os.makedirs(f"{landing}/file_name=good.parquet")
     os.makedirs(f"{landing}/file_name=bad.parquet")
@@ -162,7 +160,7 @@ def test_a_file_with_a_sound_footer_but_bad_data_is_isolated(spark, scratch):
     reg.open_registry(spark, registry_path)
     result = ingest.hourly_load(
         spark, registry_path, listing, None, spark.createDataFrame([], RAW_SCHEMA), f"{scratch}/raw",
-        "2026-10-25 21:00:00", reader=lambda names: read_landed(spark, landing, names),
+        "2026-10-25 21:00:00", landing_dir=landing,
     )
     assert {r["file_name"] for r in result.rows.collect()} == {"good.parquet"}
     states = {r["file_name"]: (r["process_status"], r["error_message"]) for r in result.registry.collect()}
@@ -170,6 +168,17 @@ def test_a_file_with_a_sound_footer_but_bad_data_is_isolated(spark, scratch):
     assert states["bad.parquet"][0] == "FAILED" and states["bad.parquet"][1].startswith("unreadable file")
 
 
+def test_names_that_never_landed_fail(spark, scratch):
+    reg.save_registry(spark, reg.register(reg.open_registry(spark, f"{scratch}/registry"), spark.createDataFrame([("lost.parquet",), ("loaded.parquet",)], "file_name string"), "2026-10-25 20:00:00"), f"{scratch}/registry")
+    listing = list_landing(spark, scratch).limit(0)
+    raw = spark.createDataFrame([("loaded.parquet",)], "file_name string").select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "file_name" else F.col("file_name") for f in RAW_SCHEMA.fields])
+    for now in ("2026-10-25 21:00:00", "2026-10-25 22:00:00"):
+        result = ingest.hourly_load(spark, f"{scratch}/registry", listing, raw.drop("ingest_time"), raw, f"{scratch}/raw", now)
+        states = {r["file_name"]: (r["process_status"], r["error_message"]) for r in result.registry.collect()}
+        assert states == {"lost.parquet": ("FAILED", "file never landed"), "loaded.parquet": ("PROCESSED", "")}
+        assert result.rows.count() == 0
+
+
 def test_landed_snapshots_are_listed_and_loaded(spark, sf_small, scratch):
     pending = spark.read.parquet(f"{sf_small}/pending_snapshots.parquet")
     landing = f"{scratch}/landing"
@@ -180,7 +189,7 @@ def test_landed_snapshots_are_listed_and_loaded(spark, sf_small, scratch):
     reg.open_registry(spark, f"{scratch}/registry")
     result = ingest.hourly_load(
         spark, f"{scratch}/registry", listing, None, spark.createDataFrame([], RAW_SCHEMA), f"{scratch}/raw",
-        "2026-10-25 21:00:00", reader=lambda names: read_landed(spark, landing, names),
+        "2026-10-25 21:00:00", landing_dir=landing,
     )
     assert result.rows.count() == pending.count()
     assert {r["process_status"] for r in result.registry.collect()} == {"PROCESSED"}

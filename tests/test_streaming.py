@@ -3,8 +3,12 @@
 import os
 from datetime import datetime
 
+from compare import duck, duck_rows, spark_rows
+
+from dockline.expected_sql import STREAM_INGEST_SNAPSHOTS
 from dockline.schemas import RAW_SCHEMA
-from dockline.streaming import StatusStream
+from dockline.sources.landing import land
+from dockline.streaming import StatusStream, ingest_stream, read_sink
 
 
 def _row(code, due, ingest, file_name):
@@ -44,3 +48,22 @@ def test_status_stream_reads_a_table_of_many_files(spark, sf_small, scratch):
         job.run()
         results.append(sorted(job.result().collect(), key=repr))
     assert results[0] and results[0] == results[1]
+
+
+def test_files_load_once_over_restarts_and_later_arrivals(spark, sf_mid, scratch):
+    pending = spark.read.parquet(f"{sf_mid}/pending_snapshots.parquet")
+    listing = spark.read.parquet(f"{sf_mid}/landing_files.parquet")
+    names = sorted(r["file_name"] for r in pending.select("file_name").distinct().collect())
+    assert len(names) >= 2
+    run = lambda: ingest_stream(spark, f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt", listing)
+    land(pending.where(pending["file_name"] == names[0]), f"{scratch}/landing")
+    run()
+    first = read_sink(spark, f"{scratch}/sink").count()
+    assert first > 0
+    run()
+    assert read_sink(spark, f"{scratch}/sink").count() == first
+    land(pending.where(pending["file_name"] != names[0]), f"{scratch}/landing")
+    run()
+    _, got = spark_rows(read_sink(spark, f"{scratch}/sink"))
+    _, expected = duck_rows(duck(sf_mid), STREAM_INGEST_SNAPSHOTS)
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
