@@ -773,3 +773,24 @@ TYPICAL_WEEK = f"""WITH bikes AS (
 SELECT station_code, CAST(isodow(local) AS INTEGER) AS weekday, CAST(hour(local) AS INTEGER) AS hour,
        avg(bikes) AS mean_bikes, avg(CAST(bikes = 0 AS INTEGER)) AS empty_share, count(*) AS slots
 FROM slots GROUP BY ALL"""
+
+# ---------------------------------------------------------------- riders
+
+NEAREST_AVAILABLE_STATION = (
+    _with(
+        _ADMITTED,
+        """latest AS (
+  SELECT stationcode AS station_code, numbikesavailable, coordonnees_geo.lon AS lon, coordonnees_geo.lat AS lat
+  FROM station_snapshots WHERE stationcode IN (SELECT station_code FROM admitted)
+  QUALIFY row_number() OVER (PARTITION BY stationcode ORDER BY ingest_time DESC, file_name DESC, numbikesavailable DESC NULLS LAST,
+                             coordonnees_geo.lon DESC NULLS LAST, coordonnees_geo.lat DESC NULLS LAST) = 1
+), located AS (SELECT * FROM latest WHERE lon IS NOT NULL AND lat IS NOT NULL),
+pairs AS (
+  SELECT a.station_code, 2 * 6371008.8 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS distance_m
+  FROM located a JOIN located b ON a.station_code <> b.station_code AND b.numbikesavailable >= 1
+)""",
+    )
+    + """SELECT station_code, any_value(numbikesavailable) AS numbikesavailable, round(min(distance_m), 3) AS distance_m
+FROM located LEFT JOIN pairs USING (station_code) GROUP BY station_code"""
+)

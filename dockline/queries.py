@@ -34,7 +34,7 @@ from dockline.operators.asof import asof_resample
 from dockline.operators.merge import upsert
 from dockline.operators.spatial import spatial_join
 from dockline.plans import analytics as an
-from dockline.plans import daily, ingest, maplayer
+from dockline.plans import daily, ingest, maplayer, nearby, outlook
 from dockline.plans import models as m
 from dockline.plans import quality as qa
 from dockline.plans import registry as reg
@@ -723,3 +723,41 @@ def typical_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bikes does each station usually have, and how often none, by weekday and hour?"""
     b = Build(spark, data_dir)
     return an.typical_week(asof_resample(b.codes, b.status, "station_code", "update_time", ["numbikesavailable"], span_grid(b.raw)))
+
+
+def nearest_available_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where is the nearest other station with a bike, for riders who find theirs empty?"""
+    b = Build(spark, data_dir)
+    return nearby.nearest_available(nearby.located_stations(b.raw, b.codes, ["numbikesavailable"]))
+
+
+def walk_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many hours of the last week did no station within a short walk have a bike?"""
+    b = Build(spark, data_dir)
+    span = span_grid(b.raw)
+    week = Grid(max(span.start, span.end - timedelta(hours=167)), min(span.count, 168))
+    return nearby.walk_access(b.t.walk_areas, nearby.located_stations(b.raw, b.codes, []), b.status, week)
+
+
+def bike_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes will each station have in the next 24 hours? The last day is held back, to compare."""
+    b = Build(spark, data_dir)
+    span = span_grid(b.raw)
+    as_of = span.end - timedelta(hours=outlook.AHEAD)
+    until = b.raw.where(F.col("ingest_time") <= ts_lit(as_of))
+    every = until.select(F.col("stationcode").alias("station_code")).distinct()
+    resample = lambda keys, status, grid: asof_resample(keys, status, "station_code", "update_time", ["numbikesavailable"], grid)
+    history = resample(every, m.conform_status(until), Grid(span.start, max(span.count - outlook.AHEAD, 0)))
+    ahead = outlook.forecast(tables.materialize(history, f"{run_folder(spark, 'bike_forecast')}/history"), as_of)
+    hour = F.timestamp_seconds(F.unix_timestamp(ts_lit(as_of)) + 3600 * F.col("ahead"))
+    actual = resample(b.codes, b.status, Grid(as_of + timedelta(hours=1), outlook.AHEAD)).withColumnRenamed("numbikesavailable", "actual_bikes")
+    return ahead.withColumn("normalized_time", hour).join(actual, ["station_code", "normalized_time"]).select(
+        "station_code", "normalized_time", "forecast_bikes", "actual_bikes"
+    )
+
+
+def station_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations fill and empty at the same times of the day?"""
+    b = Build(spark, data_dir)
+    slots = asof_resample(b.codes, b.status, "station_code", "update_time", ["numbikesavailable", "numdocksavailable"], span_grid(b.raw))
+    return outlook.rhythm_groups(tables.materialize(outlook.day_profiles(slots), f"{run_folder(spark, 'station_rhythms')}/profiles"))

@@ -121,6 +121,10 @@ HOURLY_SCHEMA = T.StructType(
     ]
 )
 
+WALK_AREA_SCHEMA = T.StructType(
+    [T.StructField("area_id", T.LongType()), T.StructField("residents", T.LongType()), T.StructField("geom", MULTIPOLYGON)]
+)
+
 # Declared schema of every input table, by table name.
 TABLE_SCHEMAS = {
     "station_snapshots": RAW_SCHEMA,
@@ -131,4 +135,5 @@ TABLE_SCHEMAS = {
     "known_stations": CODES_SCHEMA,
     "status_history": STATUS_SCHEMA,
     "hourly_history": HOURLY_SCHEMA,
+    "walk_areas": WALK_AREA_SCHEMA,
 }
