@@ -89,6 +89,15 @@ def _across(lists: DataFrame, found: DataFrame, traits: DataFrame, could: Column
     return pairs.select(*_pair(F.col("id"), F.col("id_")))
 
 
+def bitmaps_allow(words: int, similar: int) -> Column:
+    """Whether two sets can share ``similar`` per cent of their union, by their sizes ``n`` and bitmaps ``bits0, bits1, ...``.
+
+    Each bit in which two bitmaps differ stands for a value or more that only one set has.
+    """
+    apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_"))) for i in range(words)), F.lit(0))
+    return (100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("n_"))
+
+
 def link_lists(lists: DataFrame, traits: DataFrame, could: Column, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node, component`` of all documents that have a link.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.llm.common import read_documents, stored
-from dockline.llm.links import link_lists, rarest_shared
+from dockline.llm.links import bitmaps_allow, link_lists, rarest_shared
 
 #: Values in a sketch.
 K = 32
@@ -30,7 +30,7 @@ K = 32
 SIMILAR = 80
 #: Share of the links at the threshold that sketches may miss.
 MISSED = 1e-4
-#: Longs in a set's bitmap. Each bit in which two bitmaps differ stands for a shingle or more that only one set has.
+#: Longs in a set's bitmap.
 BITMAP = 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,9 +127,7 @@ def link_all(docs: DataFrame, sets: DataFrame, size: int, similar: int) -> DataF
     needed = lists.select(F.col("id").alias("needed")).distinct()
     full = stored(_full_sets(docs.join(needed, F.col("id") == F.col("needed"), "left_semi"), size), "shingles")
     traits = sets.select("id", "n", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
-    apart = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_"))) for i in range(BITMAP)), F.lit(0))
-    could = (100 + similar) * apart <= (100 - similar) * (F.col("n") + F.col("n_"))
-    return link_lists(lists, traits, could, lambda pairs: _confirmed(_likely(pairs, sets, similar), full, similar))
+    return link_lists(lists, traits, bitmaps_allow(BITMAP, similar), lambda pairs: _confirmed(_likely(pairs, sets, similar), full, similar))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, similar: int = SIMILAR) -> DataFrame:

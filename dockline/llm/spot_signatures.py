@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.llm.common import stored
-from dockline.llm.links import link_lists, rarest_shared
+from dockline.llm.links import bitmaps_allow, link_lists, rarest_shared
 
 #: Words that mark a spot, in English, German, French and Spanish.
 ANCHORS = """
@@ -36,6 +36,8 @@ COMMON = """
 CHAIN, REACH = 2, 8
 #: Per cent of the union that two near copies share.
 SIMILAR = 80
+#: Longs in the bitmap of a set, a power of two.
+BITMAP = 8
 
 
 def signatures(text: Column) -> Column:
@@ -67,6 +69,13 @@ def likeness(a: Column, b: Column) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
+def bitmap_word(spots: Column, word: int) -> Column:
+    """One long of a set's bitmap, in which each signature sets a bit of one of the longs."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63))
+    here = lambda h: F.shiftright(h, 6).bitwiseAND(BITMAP - 1) == word
+    return F.aggregate(F.filter(spots, here), F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(bit(h)))
+
+
 def near_copies(prints: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """Return ``id, component_id`` for each row ``id, spots``.
 
@@ -82,6 +91,7 @@ def near_copies(prints: DataFrame, similar: int = SIMILAR) -> DataFrame:
     marked = prints.select("id", "spots", F.xxhash64("spots").alias("same"))
     sets = stored(marked.where("id is not null").groupBy("same").agg(F.min(F.struct("id", "spots")).alias("x")).select("same", "x.id", F.col("x.spots").alias("values")), "spots")
     lengths = sets.select("id", F.size("values").alias("n"))
+    traits = sets.select("id", F.size("values").alias("n"), *[bitmap_word(F.col("values"), i).alias(f"bits{i}") for i in range(BITMAP)])
     part = F.floor(F.log("n") / log(100 / similar))
     lists = (
         rarest_shared(sets, 100 - similar, 100)
@@ -97,6 +107,7 @@ def near_copies(prints: DataFrame, similar: int = SIMILAR) -> DataFrame:
         linked = 100 * both >= similar * (F.size("s_a") + F.size("s_b") - both)
         return pairs.join(side("a"), "a").join(side("b"), "b").where(close(F.size("s_a"), F.size("s_b")) & linked).select("a", "b")
 
-    found = link_lists(stored(lists, "lists"), lengths, close(F.col("n"), F.col("n_")), confirm)
+    could = close(F.col("n"), F.col("n_")) & bitmaps_allow(BITMAP, similar)
+    found = link_lists(stored(lists, "lists"), traits, could, confirm)
     groups = sets.join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return marked.join(groups, "same", "left").select("id", F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
