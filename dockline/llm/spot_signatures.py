@@ -91,7 +91,6 @@ def near_copies(prints: DataFrame, similar: int = SIMILAR) -> DataFrame:
     marked = prints.select("id", "spots", F.xxhash64("spots").alias("same"))
     sets = stored(marked.where("id is not null").groupBy("same").agg(F.min(F.struct("id", "spots")).alias("x")).select("same", "x.id", F.col("x.spots").alias("values")), "spots")
     lengths = sets.select("id", F.size("values").alias("n"))
-    traits = sets.select("id", F.size("values").alias("n"), *[bitmap_word(F.col("values"), i).alias(f"bits{i}") for i in range(BITMAP)])
     part = F.floor(F.log("n") / log(100 / similar))
     lists = (
         rarest_shared(sets, 100 - similar, 100)
@@ -99,8 +98,11 @@ def near_copies(prints: DataFrame, similar: int = SIMILAR) -> DataFrame:
         .select(F.explode(F.array(part, part + 1)).alias("part"), "value", "id", "own")
         .select(F.xxhash64("part", "value").alias("value"), "id", "own")
     )
+    lists = stored(lists, "lists")
+    compared = stored(sets.join(lists.select("id").distinct(), "id", "left_semi").select("id", "values"), "compared")
+    traits = compared.select("id", F.size("values").alias("n"), *[bitmap_word(F.col("values"), i).alias(f"bits{i}") for i in range(BITMAP)])
     close = lambda n, m: 100 * F.least(n, m) >= similar * F.greatest(n, m)
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("values").alias(f"s_{x}"))
+    side = lambda x: compared.select(F.col("id").alias(x), F.col("values").alias(f"s_{x}"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("s_a", "s_b"))
@@ -108,6 +110,6 @@ def near_copies(prints: DataFrame, similar: int = SIMILAR) -> DataFrame:
         return pairs.join(side("a"), "a").join(side("b"), "b").where(close(F.size("s_a"), F.size("s_b")) & linked).select("a", "b")
 
     could = close(F.col("n"), F.col("n_")) & bitmaps_allow(BITMAP, similar)
-    found = link_lists(stored(lists, "lists"), traits, could, confirm)
+    found = link_lists(lists, traits, could, confirm)
     groups = sets.join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return marked.join(groups, "same", "left").select("id", F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
