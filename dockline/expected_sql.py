@@ -794,3 +794,26 @@ pairs AS (
     + """SELECT station_code, any_value(numbikesavailable) AS numbikesavailable, round(min(distance_m), 3) AS distance_m
 FROM located LEFT JOIN pairs USING (station_code) GROUP BY station_code"""
 )
+
+# ---------------------------------------------------------------- crews
+
+LIVE_ALERTS = (
+    _with(
+        _ADMITTED,
+        """seen AS (
+  SELECT stationcode AS station_code, duedate, numbikesavailable <= 0 AS empty FROM station_snapshots
+  WHERE stationcode IN (SELECT station_code FROM admitted) AND duedate IS NOT NULL AND numbikesavailable IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stationcode, duedate ORDER BY file_name DESC, numbikesavailable DESC) = 1
+), runs AS (
+  SELECT *, lead(duedate) OVER (PARTITION BY station_code ORDER BY duedate) AS following,
+         row_number() OVER (PARTITION BY station_code ORDER BY duedate)
+         - row_number() OVER (PARTITION BY station_code, empty ORDER BY duedate) AS run
+  FROM seen
+), spells AS (
+  SELECT *, min(duedate) OVER (PARTITION BY station_code, run) AS empty_since FROM runs WHERE empty
+)""",
+    )
+    + """SELECT station_code, empty_since, min(duedate) FILTER (duedate >= empty_since + INTERVAL 30 MINUTE) AS alert_time,
+       arg_max_null(following, duedate) AS ended_at
+FROM spells GROUP BY station_code, empty_since HAVING alert_time IS NOT NULL"""
+)

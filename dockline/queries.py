@@ -42,6 +42,7 @@ from dockline.schemas import RAW_COLUMNS, RAW_SCHEMA, STATUS_SCHEMA
 from dockline.session import ensure_utc, run_folder
 from dockline.sources import landing, tables
 from dockline.sources.parquet import read_table, scan, table_path
+from dockline.streaming.alerts import AlertStream
 
 # The as-of instant of the daily build; its hourly grid runs from
 # 2026-10-24 20:00 to 2026-10-25 20:00 UTC.
@@ -761,3 +762,10 @@ def station_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
     slots = asof_resample(b.codes, b.status, "station_code", "update_time", ["numbikesavailable", "numdocksavailable"], span_grid(b.raw))
     return outlook.rhythm_groups(tables.materialize(outlook.day_profiles(slots), f"{run_folder(spark, 'station_rhythms')}/profiles"))
+
+
+def live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When was each station without bikes for 30 minutes or more, by the stream that alerts crews to it?"""
+    job = AlertStream(spark, table_path(data_dir, "station_snapshots"), run_folder(spark, "live_alerts"))
+    job.run()
+    return job.result()

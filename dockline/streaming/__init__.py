@@ -27,6 +27,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dockline.functions.scalar import base_name, ts_lit
 from dockline.operators.relational import qualifying_duedate
@@ -86,10 +87,12 @@ class StatusStream:
         self.city = city
         self.cutoff = cutoff
 
-    def _stream(self) -> DataFrame:
+    def _stream(self, max_files: int | None = None) -> DataFrame:
         """The rows of the table's files; a table that is one file is picked out of its folder."""
         folder, _, name = self.source.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(RAW_SCHEMA)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         first = self.spark.read.format("binaryFile").load(self.source).select("path").first()
         if first and first["path"].endswith(f"/{name}"):
             return reader.option("pathGlobFilter", name).parquet(folder)
@@ -107,21 +110,25 @@ class StatusStream:
             .trigger(availableNow=True)
             .start()
         )
+        state_q = self._keep_admission(raw)
+        status_q.awaitTermination()
+        state_q.awaitTermination()
+
+    def _keep_admission(self, raw: DataFrame) -> StreamingQuery:
+        """Start keeping each station's earliest qualifying ``duedate``."""
         admission = raw.groupBy("stationcode").agg(F.min(qualifying_duedate(self.city)).alias("first_duedate"))
         path = f"{self.root}/admission"
 
         def write_state(batch: DataFrame, batch_id: int) -> None:
             tables.write_version(batch, path, batch_id + 1)
 
-        state_q = (
+        return (
             admission.writeStream.outputMode("complete")
             .option("checkpointLocation", f"{self.root}/_checkpoints/admission")
             .foreachBatch(write_state)
             .trigger(availableNow=True)
             .start()
         )
-        status_q.awaitTermination()
-        state_q.awaitTermination()
 
     def admitted(self) -> DataFrame:
         """Codes the current state admits: earliest qualifying ``duedate`` after the cutoff."""
