@@ -34,7 +34,7 @@ from dockline.operators.asof import asof_resample
 from dockline.operators.merge import upsert
 from dockline.operators.spatial import spatial_join
 from dockline.plans import analytics as an
-from dockline.plans import daily, ingest, maplayer, nearby, outlook
+from dockline.plans import daily, ingest, maplayer, nearby, outlook, rebalancing
 from dockline.plans import models as m
 from dockline.plans import quality as qa
 from dockline.plans import registry as reg
@@ -769,3 +769,9 @@ def live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = AlertStream(spark, table_path(data_dir, "station_snapshots"), run_folder(spark, "live_alerts"))
     job.run()
     return job.result()
+
+
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which nearly full stations should send how many bikes to which nearly empty ones?"""
+    b = Build(spark, data_dir)
+    return rebalancing.plan(nearby.located_stations(b.raw, b.codes, ["numbikesavailable", "numdocksavailable"]))

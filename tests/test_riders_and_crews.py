@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockline import queries as Q
 from dockline.expected_sql import NEAREST_AVAILABLE_STATION
 from dockline.functions import geo
-from dockline.plans import nearby, outlook
+from dockline.plans import nearby, outlook, rebalancing
 from dockline.schemas import RAW_SCHEMA
 
 
@@ -121,3 +121,66 @@ def test_only_stations_that_stop_alone_are_stuck(spark):
     assert stuck(feed(lambda s: 70)) == set()  # a quiet day for all
     assert stuck(feed(lambda s: 0 if s < 3 else 99)) == set()  # these never moved
     assert outlook.stuck_stations(feed(lambda s: 99).limit(0), codes).count() == 0
+
+
+def plain_moves(give, take, metres):
+    """The least metres that place every bike of the smaller side, by cancelling cycles in a plain search for cheaper paths."""
+    count = min(sum(give), sum(take))
+    n, m = len(give), len(take)
+    edges = []  # start, end, room, cost; an edge and its reverse stand side by side
+    add = lambda a, b, room, cost: edges.extend(([a, b, room, cost], [b, a, 0, -cost]))
+    for i in range(n):
+        add(n + m, i, give[i], 0)
+        for j in range(m):
+            add(i, n + j, count, metres[i][j])
+    for j in range(m):
+        add(n + j, n + m + 1, take[j], 0)
+    spent = 0
+    for _ in range(count):
+        far, by = {n + m: 0}, {}
+        while True:
+            changed = False
+            for k, (a, b, room, cost) in enumerate(edges):
+                if room and a in far and far[a] + cost < far.get(b, float("inf")) - 1e-6:
+                    far[b], by[b], changed = far[a] + cost, k, True
+            if not changed:
+                break
+        spent, at = spent + far[n + m + 1], n + m + 1
+        while at != n + m:
+            edges[by[at]][2] -= 1
+            edges[by[at] ^ 1][2] += 1
+            at = edges[by[at]][0]
+    return spent
+
+
+@pytest.mark.parametrize("full_share, block", [(0.3, 400), (0.7, 400), (0.5, 12)])
+def test_little_driving(spark, full_share, block):
+    rng = np.random.default_rng(7)
+    counts = lambda: (int(rng.integers(8, 16)), 1) if rng.random() < full_share else (int(rng.integers(0, 2)), int(rng.integers(8, 16)))
+    stations = [(f"s{i}", float(rng.uniform(2.25, 2.4)), float(rng.uniform(48.8, 48.9)), *counts()) for i in range(40)]
+    odd = [("half", 2.3, 48.8, 5, 5), ("none", 2.3, 48.8, 0, 0), ("unknown", 2.3, 48.8, None, 9), ("below", 2.3, 48.8, -1, 9), ("edge", 2.3, 48.8, 8, 2)]
+    frame = spark.createDataFrame(stations + odd, "station_code string, lon double, lat double, numbikesavailable long, numdocksavailable long")
+    out = rebalancing.plan(frame, block).toPandas()
+    over = {c: b - (b + d) // 2 for c, _, _, b, d in stations}
+    place = {c: np.radians([lon, lat]) for c, lon, lat, *_ in stations}
+    give, take = {c: o for c, o in over.items() if o > 0}, {c: -o for c, o in over.items() if o < 0}
+
+    def metres(a, b):
+        (x1, y1), (x2, y2) = place[a], place[b]
+        return nearby.EARTH_M * np.arccos(min(1, np.sin(y1) * np.sin(y2) + np.cos(y1) * np.cos(y2) * np.cos(x1 - x2)))
+
+    assert not out.duplicated(["from_code", "to_code"]).any() and (out["bikes"] >= 1).all()
+    assert out["bikes"].sum() == min(sum(give.values()), sum(take.values()))
+    assert all(n <= give[c] for c, n in out.groupby("from_code")["bikes"].sum().items())
+    assert all(n <= take[c] for c, n in out.groupby("to_code")["bikes"].sum().items())
+    assert all(r.distance_m == pytest.approx(metres(r.from_code, r.to_code), abs=0.1) for r in out.itertuples())
+    least = plain_moves(list(give.values()), list(take.values()), [[metres(a, b) for b in take] for a in give])
+    assert (out["bikes"] * out["distance_m"]).sum() <= least * (1.0001 if block == 400 else 1.1)
+
+
+def test_nothing_to_rebalance(spark):
+    schema = "station_code string, lon double, lat double, numbikesavailable long, numdocksavailable long"
+    assert rebalancing.plan(spark.createDataFrame([], schema)).count() == 0
+    assert rebalancing.plan(spark.createDataFrame([("a", 2.3, 48.8, 9, 0), ("b", 2.3, 48.8, 5, 5)], schema)).count() == 0
+    twins = rebalancing.plan(spark.createDataFrame([("a", 2.3, 48.8, 9, 0), ("b", 2.3, 48.8, 0, 3)], schema)).collect()
+    assert [tuple(r) for r in twins] == [("a", "b", 1, 0.0)]
