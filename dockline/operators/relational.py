@@ -97,14 +97,18 @@ def latest_by_aggregate(df: DataFrame, key: str, order: Sequence[str], payload:
     return best.select(key, *[F.col("_best")[c].alias(c) for c in payload])
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """The first row per key under ``order_by``, with every column kept.
+def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str, ties: Sequence[Column]) -> DataFrame:
+    """The row with the greatest ``newest`` per key, the first of several under ``ties``, with every column kept.
 
-    ``row_number() = 1`` is planned as a partial group limit before the shuffle
-    and a final one after it, so each map task forwards one row per key.
+    A hash aggregate finds each key's greatest value and a semi join keeps the
+    rows that have it, so only those are sorted with all their columns.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    greatest = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(newest).alias("_newest"))
+    same = df[newest].eqNullSafe(greatest["_newest"])
+    for k in keys:
+        same = same & df[k].eqNullSafe(greatest[f"_{k}"])
+    w = Window.partitionBy(*keys).orderBy(*ties)
+    return df.join(greatest, same, "left_semi").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def top_k(df: DataFrame, score: str, tie: str, k: int = 1) -> DataFrame:

@@ -250,8 +250,7 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest raw row of every station code, all columns."""
     raw = Inputs(spark, data_dir).station_snapshots
-    order = [F.col("ingest_time").desc(), F.col("file_name").desc(), F.col("name").asc_nulls_last()]
-    return rel.latest_per_key(raw, ["stationcode"], order)
+    return rel.latest_per_key(raw, ["stationcode"], "ingest_time", [F.col("file_name").desc(), F.col("name").asc_nulls_last()])
 
 
 def join_admitted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -644,8 +643,8 @@ def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choropleth_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six equal-width colour classes of station density."""
-    density = Build(spark, data_dir).density
-    return maplayer.classify(density, "station_density").select("arrondissement_id", "station_density", "density_class")
+    density = Build(spark, data_dir).density.select("arrondissement_id", "station_density")
+    return maplayer.classify(tables.materialize(density, f"{run_folder(spark, 'choropleth')}/density"), "station_density")
 
 
 def map_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
