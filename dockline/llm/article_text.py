@@ -3,6 +3,9 @@
 A page is a sequence of text blocks. Each becomes a vector of hashed tags and
 names above it and of its hashed words. A bidirectional LSTM in numpy reads the
 sequence both ways, so that each block is judged in the context of the page.
+
+There are two labellers: one for pages that name the container of their main
+text, and one for all others, where words and order have to tell what is what.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.llm.page_blocks import Block, blocks
-from dockline.llm.sample_pages import sample_page
+from dockline.llm.sample_pages import MAIN_NAMES, sample_page
 
 PATH, WORDS, FIGURES, HIDDEN = 512, 64, 3, 16
+#: Slots for words on pages without telling names.
+PLAIN_WORDS = 512
+TELLING = {"article", "main", *(f".{w}" for name in MAIN_NAMES for w in name.split("-"))}
 #: Pages and passes of the training; it takes some seconds.
 PAGES, EPOCHS, BATCH = 1600, 5, 32
 Weights = dict[str, np.ndarray]
@@ -41,11 +47,11 @@ class Slots(dict):
 
 def vectors(page: list[Block], paths: Slots, words: Slots) -> np.ndarray:
     """One row for each block: tags and names above it, its share of words in each slot, length and links."""
-    x = np.zeros((len(page), PATH + WORDS + FIGURES), np.float32)
+    x = np.zeros((len(page), PATH + words.slots + FIGURES), np.float32)
     for row, b in zip(x, page, strict=True):
         row[[paths[p] for p in b.path]] = 1
         slots = [words[w] for w in b.text.lower().split(" ")]
-        row[PATH : PATH + WORDS] = np.bincount(slots, minlength=WORDS) / (2 * len(slots))
+        row[PATH:-FIGURES] = np.bincount(slots, minlength=words.slots) / (2 * len(slots))
         row[-FIGURES:] = np.log1p(len(slots)) / 4, min(1, b.linked / len(b.text)), 1
     return x
 
@@ -101,15 +107,15 @@ def forward(w: Weights, x: np.ndarray, real: np.ndarray):
     return sigmoid((states @ w["out"])[..., 0] + w["bias"]), states, kept_a, kept_b
 
 
-def train(seed: int = 1, pages: int = PAGES, epochs: int = EPOCHS) -> Weights:
+def train(seed: int = 1, pages: int = PAGES, epochs: int = EPOCHS, plain: bool = False) -> Weights:
     """Fit the labeller to made-up pages by Adam; the same seed gives the same weights."""
     rng, draw = random.Random(seed), np.random.default_rng(seed)
-    paths, words, data = Slots(PATH), Slots(WORDS), []
+    paths, words, data = Slots(PATH), Slots(PLAIN_WORDS if plain else WORDS), []
     for _ in range(pages):
-        html, texts = sample_page(rng)
+        html, texts = sample_page(rng, plain)
         page = blocks(html)
         data.append((vectors(page, paths, words), np.array([[b.text in texts] for b in page], np.float32)))
-    size = PATH + WORDS + FIGURES
+    size = PATH + words.slots + FIGURES
     new = lambda *shape: (draw.standard_normal(shape) * 0.1).astype(np.float32)
     w = {"in_a": new(size, 4 * HIDDEN), "in_b": new(size, 4 * HIDDEN), "rec_a": new(HIDDEN, 4 * HIDDEN), "rec_b": new(HIDDEN, 4 * HIDDEN), "out": new(2 * HIDDEN, 1), "bias": np.zeros(1, np.float32)}
     mean, square, step, steps = {k: 0 * v for k, v in w.items()}, {k: 0 * v for k, v in w.items()}, 0, epochs * pages // BATCH
@@ -148,22 +154,32 @@ def label(w: Weights, pages: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
+def main_blocks(found: list[list[Block]], labellers: list[tuple[Weights, Slots]], paths: Slots) -> list[list[Block]]:
+    """The blocks of each page's main text; ``labellers`` are those for pages with telling names and without."""
+    out = [[] for _ in found]
+    plain = [not any(TELLING.intersection(b.path) for b in page) for page in found]
+    for kind, (w, words) in enumerate(labellers):
+        own = [i for i, p in enumerate(plain) if p == kind]
+        for i, main in zip(own, label(w, [vectors(found[i], paths, words) for i in own]), strict=True):
+            out[i] = [b for b, m in zip(found[i], main, strict=True) if m]
+    return out
+
+
 def extract_text(pages: DataFrame, weights: Weights | None = None, html: str = "html") -> DataFrame:
     """Add ``text``, the blocks of the article in page order, one on each line (replacing a column of this name).
 
     Null and empty pages, and pages without an article, have an empty text.
     """
-    w = weights or train()
+    named, plain = weights or train(), train(plain=True)
 
     @F.pandas_udf("string")
     def article(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        paths, words = Slots(PATH), Slots(WORDS)
+        paths, labellers = Slots(PATH), [(named, Slots(WORDS)), (plain, Slots(PLAIN_WORDS))]
         for htmls in batches:
             out = []
             for at in range(0, len(htmls), 128):
                 found = [blocks(x) for x in htmls.iloc[at : at + 128]]
-                main = label(w, [vectors(p, paths, words) for p in found])
-                out += ["\n".join(b.text for b, m in zip(p, ms, strict=True) if m) for p, ms in zip(found, main, strict=True)]
+                out += ["\n".join(b.text for b in main) for main in main_blocks(found, labellers, paths)]
             yield pd.Series(out)
 
     same = [F.col(f"`{c}`") for c in pages.columns if c.lower() != "text"]
