@@ -4,7 +4,9 @@ Per-key "latest row" and "first time" questions are answered with
 aggregates rather than windows: aggregates combine partially on the map side,
 so a key that holds a large share of the rows (a workshop code listed once per
 repair bay in every file) is reduced to one row per map task before the
-shuffle.
+shuffle. Tables with one row per station are broadcast to the rows they select,
+so the raw table itself is neither shuffled nor sorted, however its rows are
+spread over the stations.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ def newer_than(source: DataFrame, target: DataFrame, src_ts: str = "ingest_time"
 
 def restrict(raw: DataFrame, codes: DataFrame, raw_key: str = "stationcode", code_key: str = "station_code") -> DataFrame:
     """Raw rows whose station is admitted (a semi join: codes are unique)."""
-    return raw.join(codes.select(F.col(code_key).alias(raw_key)), raw_key, "left_semi")
+    return raw.join(F.broadcast(codes.select(F.col(code_key).alias(raw_key))), raw_key, "left_semi")
 
 
 def new_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -81,19 +83,22 @@ def latest_by_aggregate(df: DataFrame, key: str, order: Sequence[str], payload:
 
     Two phases, both without sorting the input: a hash aggregate finds each
     key's greatest first ordering column (a fixed-width value, so it combines
-    on the map side), a semi join keeps the rows at that value (planned as a
-    broadcast when the per-key side is small, otherwise shuffled with skew
-    handling), and only those few rows go through the struct maximum. Rows
-    still tied are broken by the payload itself, so the result is
-    deterministic.
+    on the map side), a semi join with these broadcast values keeps the rows at
+    them, and only those few rows go through the struct maximum. Rows still tied
+    are broken by the payload itself, so the result is deterministic.
     """
     first = order[0]
     newest = df.groupBy(key).agg(F.max(first).alias("_newest")).withColumnRenamed(key, "_key")
     at_newest = df.join(
-        newest, (df[key] == newest["_key"]) & df[first].eqNullSafe(newest["_newest"]), "left_semi"
+        F.broadcast(newest), (df[key] == newest["_key"]) & df[first].eqNullSafe(newest["_newest"]), "left_semi"
     )
+    return greatest_by_key(at_newest, key, order, payload)
+
+
+def greatest_by_key(df: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """:func:`latest_by_aggregate` for few rows: a struct maximum over all of them."""
     fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(c) for c in payload]
-    best = at_newest.groupBy(key).agg(F.max(F.struct(*fields)).alias("_best"))
+    best = df.groupBy(key).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(key, *[F.col("_best")[c].alias(c) for c in payload])
 
 
