@@ -105,15 +105,16 @@ def greatest_by_key(df: DataFrame, key: str, order: Sequence[str], payload: Sequ
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str, ties: Sequence[Column]) -> DataFrame:
     """The row with the greatest ``newest`` per key, the first of several under ``ties``, with every column kept.
 
-    A hash aggregate finds each key's greatest value and a semi join keeps the
-    rows that have it, so only those are sorted with all their columns.
+    A hash aggregate finds each key's greatest value and a semi join with these
+    broadcast values keeps the rows that have it, so only those are shuffled and
+    sorted with all their columns.
     """
     greatest = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(newest).alias("_newest"))
     same = df[newest].eqNullSafe(greatest["_newest"])
     for k in keys:
         same = same & df[k].eqNullSafe(greatest[f"_{k}"])
     w = Window.partitionBy(*keys).orderBy(*ties)
-    return df.join(greatest, same, "left_semi").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.join(F.broadcast(greatest), same, "left_semi").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def top_k(df: DataFrame, score: str, tie: str, k: int = 1) -> DataFrame:
