@@ -95,12 +95,12 @@ def fill_grid(
 def newest_at_or_before(obs: DataFrame, key: str, ts: str, values: Sequence[str], start) -> DataFrame:
     """Per key, the newest observation at or before ``start``: ``key, _slot (0), _obs``.
 
-    Two hash phases (greatest time per key, then a semi join back on it), then a
-    struct maximum over the few rows at that time.
+    Two hash phases (greatest time per key, then a semi join back on it, with the
+    times broadcast), then a struct maximum over the few rows at that time.
     """
     before = obs.where(F.col(ts).isNotNull() & (F.col(ts) <= F.lit(start)))
     newest = before.groupBy(key).agg(F.max(ts).alias("_newest")).withColumnRenamed(key, "_key")
-    at_newest = before.join(newest, (before[key] == newest["_key"]) & (before[ts] == newest["_newest"]), "left_semi")
+    at_newest = before.join(F.broadcast(newest), (before[key] == newest["_key"]) & (before[ts] == newest["_newest"]), "left_semi")
     payload = F.struct(F.col(ts).alias("_ts"), *[F.col(v) for v in values])
     return at_newest.groupBy(key).agg(F.max(payload).alias("_obs")).select(key, F.lit(0).cast("long").alias("_slot"), "_obs")
 

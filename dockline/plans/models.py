@@ -18,6 +18,7 @@ from dockline.functions.timegrid import Grid
 from dockline.operators.asof import asof_resample
 from dockline.operators.relational import (
     first_seen_after,
+    greatest_by_key,
     installed_in,
     latest_by_aggregate,
     qualifying_duedate,
@@ -69,13 +70,11 @@ def codes_from_profile(profile: DataFrame, cutoff: str | datetime = CUTOFF) -> D
 
 def info_from_profile(raw: DataFrame, profile: DataFrame, codes: DataFrame) -> DataFrame:
     """:func:`station_info` for admitted stations, using the profile's newest load time."""
-    newest = profile.join(codes.select(F.col("station_code").alias("stationcode")), "stationcode", "left_semi").select(
-        F.col("stationcode").alias("_key"), F.col("newest").alias("_newest")
-    )
+    newest = restrict(profile, codes).select(F.col("stationcode").alias("_key"), F.col("newest").alias("_newest"))
     at_newest = raw.join(
-        newest, (raw["stationcode"] == newest["_key"]) & raw["ingest_time"].eqNullSafe(newest["_newest"]), "left_semi"
+        F.broadcast(newest), (raw["stationcode"] == newest["_key"]) & raw["ingest_time"].eqNullSafe(newest["_newest"]), "left_semi"
     )
-    return _info_columns(latest_by_aggregate(at_newest, "stationcode", LATEST_ORDER, INFO_PAYLOAD))
+    return _info_columns(greatest_by_key(at_newest, "stationcode", LATEST_ORDER, INFO_PAYLOAD))
 
 
 LATEST_ORDER = ["ingest_time", "file_name"]
