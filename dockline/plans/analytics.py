@@ -171,7 +171,7 @@ def station_turnover(raw: DataFrame, codes: DataFrame) -> DataFrame:
     many rows is spread over its days.
     """
     rows = raw.select(F.col("stationcode").alias("station_code"), "duedate", "file_name", F.col("numbikesavailable").alias("bikes"))
-    known = rows.where("duedate is not null and bikes is not null").join(codes, "station_code", "left_semi")
+    known = rows.where("duedate is not null and bikes is not null").join(F.broadcast(codes), "station_code", "left_semi")
     updates = (
         known.groupBy("station_code", "duedate")
         .agg(F.max(F.struct("file_name", "bikes"))["bikes"].alias("bikes"))
