@@ -9,6 +9,7 @@ from dockline import queries as Q
 JOBS = {
     "nearest_available_station": lambda spark, d: located(spark, d),
     "latest_per_key": Q.latest_per_key,
+    "hourly table": lambda spark, d: Q.Build(spark, d).hourly(with_geom=False),
     "station_trend": Q.station_trend,
     "station_turnover": Q.station_turnover,
     "walk_access": Q.walk_access,
