@@ -21,18 +21,19 @@ from pyspark.sql import types as T
 
 from dockline.llm.common import read_documents, stored
 
-BLANK = b" \t\n\x0b\x0c\r"
+#: Turns every ASCII white space into a space.
+SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 #: Bytes of text that a task gathers to merge copies before the exchange.
 GATHERED = 32 << 20
 
 
-def one_space(text: str | None) -> bytes:
+def one_space(text: bytes | str | None) -> bytes:
     """UTF-8 bytes with each run of ASCII white space turned into one space; none for a null text."""
-    raw = (text or "").encode("utf-8", "surrogatepass")
-    words = raw.split()
-    if not words:
-        return raw[:1] and b" "
-    return (b" " if raw[0] in BLANK else b"") + b" ".join(words) + (b" " if raw[-1] in BLANK else b"")
+    raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text or b""
+    raw = raw.translate(SPACES)
+    while b"  " in raw:  # each turn halves the runs
+        raw = raw.replace(b"  ", b" ")
+    return raw
 
 
 class Node:
@@ -125,7 +126,7 @@ def owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
     columns = lambda name: f"n_bytes long, hash long, {name} binary, keep_id {kind}, times long, group_size long"
     return (
-        docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
+        docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text}`").cast("binary"))
         .mapInArrow(merge_read, columns("body"))
         .repartition("n_bytes", "hash")
         .sortWithinPartitions("n_bytes", "hash")
@@ -150,7 +151,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     only if their whole group has none. Rows repeated with the same id and text
     are all marked alike; ``distinct_documents`` leaves one of them.
     """
-    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), text_digest(F.col(f"`{text}`")).alias("digest"))
+    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), text_digest(F.col(f"`{text}`").cast("binary")).alias("digest"))
     return rows.join(owners(docs, doc_id, text), "digest").withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
 
 
@@ -163,7 +164,7 @@ def distinct_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col(f"`{doc_id}`").alias("id"),
-        text_digest(F.col(f"`{text}`")).alias("mark"),
+        text_digest(F.col(f"`{text}`").cast("binary")).alias("mark"),
     )
     rows = rows.join(kept, (F.col("mark") == F.col("digest")) & F.col("id").eqNullSafe(F.col("keep_id")))
     if not kept.where("times > 1").isEmpty():

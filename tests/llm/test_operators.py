@@ -3,6 +3,7 @@
 import itertools
 import json
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -103,6 +104,14 @@ def test_documents_stay_if_no_language_is_given(spark):
     assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == [rows[0], rows[3]]
 
 
+def test_white_space_runs_of_stored_bytes_become_one_space():
+    rng = random.Random(5)
+    for _ in range(500):
+        text = "".join(rng.choices(" \t\n\x0b\x0c\r\x1c\xa0\u2028aé", k=rng.randrange(60)))
+        assert exact_dedup.one_space(text.encode()) == re.sub(r"[\x20\x09-\x0D]+", " ", text).encode()
+    assert exact_dedup.one_space(None) == b""
+
+
 def test_trie_holds_every_text_once():
     rng, trie, want = random.Random(3), exact_dedup.Node(), {}
     for i in range(3000):
