@@ -18,6 +18,7 @@ from dockline.streaming import StatusStream
 
 OBSERVATION = "station_code string, duedate timestamp, file_name string, numbikesavailable long"
 RECENT = f"{OBSERVATION}, last_alert timestamp"
+SPELL = "station_code string, empty_since timestamp, last_empty timestamp, alert_time timestamp, ended_at timestamp"
 ALERT = "station_code string, empty_since timestamp, alert_time timestamp, ended_at timestamp"
 #: How long a station must be empty, and how late a row may be to change an alert that is yet to be raised.
 PATIENCE, LATENESS = "INTERVAL 30 MINUTES", "INTERVAL 6 HOURS"
@@ -46,14 +47,20 @@ def in_spells(seen: DataFrame) -> DataFrame:
     return marked.withColumn("empty_since", F.when(empty, F.last("starts", ignorenulls=True).over(over))).drop("starts")
 
 
-def long_spells(spells: DataFrame) -> DataFrame:
-    """Spells seen to last 30 minutes: ``station_code, empty_since, alert_time, ended_at``; the end is null while they last."""
+def by_spell(spells: DataFrame) -> DataFrame:
+    """One row per empty spell: ``station_code, empty_since, last_empty, alert_time, ended_at``.
+
+    The alert's time is null until a spell is seen to last 30 minutes, the end while it lasts.
+    """
     late_enough = F.col("duedate") >= F.col("empty_since") + F.expr(PATIENCE)
     return (
         spells.where("empty_since is not null")
         .groupBy("station_code", "empty_since")
-        .agg(F.min(F.when(late_enough, F.col("duedate"))).alias("alert_time"), F.max_by("following", "duedate").alias("ended_at"))
-        .where("alert_time is not null")
+        .agg(
+            F.max("duedate").alias("last_empty"),
+            F.min(F.when(late_enough, F.col("duedate"))).alias("alert_time"),
+            F.max_by("following", "duedate").alias("ended_at"),
+        )
     )
 
 
@@ -85,26 +92,29 @@ class AlertStream(StatusStream):
 
         A spell raises an alert if it began after the station's last alert. Kept
         are each station's last hours and the start of any spell that reaches into them.
+
+        Observations are put in order once, for the spells. What follows needs one
+        row per spell or station, and these are sent to the observations.
         """
         spark, root = batch.sparkSession, self.root
         tables.write_version(observations(batch), f"{root}/observations", batch_id)
-        new = tables.read_version(spark, f"{root}/observations", T.StructType.fromDDL(OBSERVATION), batch_id)
+        seen = tables.read_version(spark, f"{root}/observations", T.StructType.fromDDL(OBSERVATION), batch_id)
+        told = spark.createDataFrame([], "station_code string, last_alert timestamp")
         if batch_id:
             before = tables.read_version(spark, f"{root}/recent", T.StructType.fromDDL(RECENT), batch_id - 1)
-        else:
-            before = spark.createDataFrame([], RECENT)
-        told = before.groupBy("station_code").agg(F.max("last_alert").alias("last_alert"))
-        spells = in_spells(observations(before.drop("last_alert").unionByName(new)))
-        due = long_spells(spells).join(told, "station_code", "left").where("last_alert is null or empty_since > last_alert")
-        tables.write_version(due.drop("last_alert"), f"{root}/alerts", batch_id)
+            told = before.groupBy("station_code").agg(F.max("last_alert").alias("last_alert"))
+            seen = observations(before.drop("last_alert").unionByName(seen))
+        tables.write_version(by_spell(in_spells(seen)), f"{root}/spells", batch_id)
+        spells = tables.read_version(spark, f"{root}/spells", T.StructType.fromDDL(SPELL), batch_id)
+        due = spells.where("alert_time is not null").join(told, "station_code", "left").where("last_alert is null or empty_since > last_alert")
+        tables.write_version(due.select("station_code", "empty_since", "alert_time", "ended_at"), f"{root}/alerts", batch_id)
         raised = tables.read_version(spark, f"{root}/alerts", T.StructType.fromDDL(ALERT), batch_id)
         last = told.unionByName(raised.select("station_code", F.col("alert_time").alias("last_alert"))).groupBy("station_code").agg(F.max("last_alert").alias("last_alert"))
-        station, spell = Window.partitionBy("station_code"), Window.partitionBy("station_code", "empty_since")
-        horizon = F.max("duedate").over(station) - F.expr(LATENESS)
-        reaches = (F.col("duedate") == F.col("empty_since")) & (F.max("duedate").over(spell) >= F.col("horizon"))
-        recent = spells.withColumn("horizon", horizon).withColumn("kept", (F.col("duedate") >= F.col("horizon")) | F.coalesce(reaches, F.lit(False)))
-        kept = recent.where("kept").select("station_code", "duedate", "file_name", "numbikesavailable").join(last, "station_code", "left")
-        tables.write_version(kept, f"{root}/recent", batch_id)
+        horizon = seen.groupBy("station_code").agg((F.max("duedate") - F.expr(LATENESS)).alias("horizon"))
+        reaching = horizon.join(spells, "station_code").where("empty_since < horizon and last_empty >= horizon").select("station_code", "empty_since")
+        needed = horizon.join(reaching, "station_code", "left").join(last, "station_code", "left")
+        kept = seen.join(F.broadcast(needed), "station_code").where("duedate >= horizon or duedate = empty_since")
+        tables.write_version(kept.select("station_code", "duedate", "file_name", "numbikesavailable", "last_alert"), f"{root}/recent", batch_id)
 
     def alerts(self) -> DataFrame:
         """The alerts raised so far at admitted stations, as they were known when they were raised."""
@@ -112,8 +122,9 @@ class AlertStream(StatusStream):
 
     def result(self) -> DataFrame:
         """The record: every spell of 30 minutes or more at admitted stations, from all observations so far."""
-        return long_spells(in_spells(observations(self._read("observations", OBSERVATION))))
+        spells = by_spell(in_spells(observations(self._read("observations", OBSERVATION))))
+        return spells.where("alert_time is not null").drop("last_empty")
 
     def _read(self, name: str, schema: str) -> DataFrame:
         stored = self.spark.read.schema(schema).parquet(f"{self.root}/{name}").drop(tables.VERSION)
-        return stored.join(self.admitted(), "station_code", "left_semi")
+        return stored.join(F.broadcast(self.admitted()), "station_code", "left_semi")
